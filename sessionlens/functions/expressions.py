@@ -25,6 +25,13 @@ _ISO_WALL_CLOCK = (
 )
 
 
+def ntz(value: _dt.datetime | _dt.date) -> Column:
+    """A ``timestamp_ntz`` literal, independent of the session time zone."""
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def strip_ws(col: Column) -> Column:
     """Trim Unicode white space from both ends."""
     return F.btrim(col, F.lit(WHITESPACE))
@@ -41,7 +48,7 @@ def wall_clock(text: Column) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a ``timestamp_ntz`` (time-zone free)."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("MICROSECOND", ntz(EPOCH), ts)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -51,7 +58,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def from_epoch_millis(ms: Column) -> Column:
     """Epoch milliseconds to a UTC wall-clock ``timestamp_ntz``."""
-    return F.timestamp_add("MILLISECOND", ms, F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", ms, ntz(EPOCH))
 
 
 def file_stem(path: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.expressions import EPOCH
+from ..functions.expressions import EPOCH, ntz
 
 LINES_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType(), False),
@@ -47,7 +47,7 @@ def utc_wall_clock(ts):
 
     Independent of the session time zone.
     """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), ntz(EPOCH))
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

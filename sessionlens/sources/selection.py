@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.expressions import ntz
+
 _TRANSCRIPT = r"^(.*)/projects/([^/]*)/([^/]*)\.jsonl$"
 
 
@@ -29,7 +31,7 @@ def _age_ok(since_days: float | None, now: dt.datetime | None):
     if now is None:
         raise ValueError("now is required when since_days is set")
     cutoff = now - dt.timedelta(days=since_days)
-    return F.col("modified_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    return F.col("modified_at") >= ntz(cutoff)
 
 
 def select_log_files(listing: DataFrame, since_days: float | None = None, project: str | None = None,

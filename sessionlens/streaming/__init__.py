@@ -1,0 +1,5 @@
+"""Structured Streaming jobs that keep tables current as log lines arrive."""
+
+from .sessions import StreamStore, current_hourly_tool_errors, current_sessions, hourly_tool_errors, maintain
+
+__all__ = ["StreamStore", "current_hourly_tool_errors", "current_sessions", "hourly_tool_errors", "maintain"]
