@@ -39,11 +39,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._meta: dict[str, str] | None = None
 
     # ------------------------------------------------------------------ storage
 
     def meta(self) -> dict[str, str]:
         """The published key/value rows (empty for a new warehouse)."""
+        if self._meta is None:
+            self._meta = self._read_meta()
+        return self._meta
+
+    def _read_meta(self) -> dict[str, str]:
         path = os.path.join(self.location, "meta")
         try:
             df = self.spark.read.schema("key string, value string, v string").parquet(path)
@@ -72,7 +78,7 @@ class Warehouse:
 
     def _write(self, name: str, df: DataFrame, version: str) -> None:
         target = self._version_path(name, version)
-        df.select(*schemas.TABLES[name].fieldNames()).write.mode("overwrite").parquet(target)
+        df.select(*schemas.columns(schemas.TABLES[name])).write.mode("overwrite").parquet(target)
 
     def _publish(self, versions: dict[str, str], run: str, now: dt.datetime) -> None:
         current = self.meta()
@@ -82,6 +88,7 @@ class Warehouse:
         rows["last_ingest"] = now.isoformat(sep=" ")
         df = self.spark.createDataFrame(sorted(rows.items()), "key string, value string")
         df.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.location, "meta", f"v={run}"))
+        self._meta = None
 
     def write_table(self, name: str, df: DataFrame, now: dt.datetime | None = None) -> DataFrame:
         """Store one table as a new version, publish it, and return the

@@ -65,10 +65,15 @@ class StreamStore:
             df = df.filter(F.col("batch") < before_batch)
         return df
 
-    def table(self, name: str) -> DataFrame | None:
+    def table(self, name: str, before_batch: int | None = None) -> DataFrame | None:
+        """The latest version of a derived table (of a batch before
+        ``before_batch`` when given)."""
         m = self._read(self._path("meta"))
         if m is None:
             return None
+        m = m.filter(F.col("key") == name)
+        if before_batch is not None:
+            m = m.filter(F.col("batch") < before_batch)
         latest = m.agg(F.max("batch")).collect()[0][0]
         row = m.filter((F.col("batch") == latest) & (F.col("key") == name)).collect()
         return self.spark.read.parquet(row[0]["value"]) if row else None
@@ -85,12 +90,13 @@ class StreamStore:
         parsed.write.mode("overwrite").partitionBy("bucket").parquet(target)
 
         stored = self.records()
-        new = self.spark.read.parquet(target)
+        # A batch of nothing but re-shipped lines writes no data files.
+        new = self.spark.read.schema(parsed.schema).parquet(target)
         files = new.select("file_path").distinct()
         outputs = {}
         if "sessions" in self.derived:
             rebuilt = build.build_sessions(stored.join(files, "file_path", "left_semi").drop("batch", "bucket"))
-            previous = self.table("sessions")
+            previous = self.table("sessions", before_batch=batch_id)
             if previous is not None:
                 rebuilt = previous.join(files, "file_path", "left_anti").unionByName(rebuilt)
             out = self._path("sessions", f"batch={batch_id}")
