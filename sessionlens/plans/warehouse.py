@@ -68,7 +68,7 @@ class Warehouse:
         version = self.meta().get(f"current_{name}")
         if version is None:
             return self.spark.createDataFrame([], schemas.TABLES[name])
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._version_path(name, version))
+        return self._read_version(name, version)
 
     def last_ingest(self) -> str | None:
         return self.meta().get("last_ingest")
@@ -126,36 +126,41 @@ class Warehouse:
                                              inputs.log_files), persist=True)
         incoming = {n: fresh.table(n) for n in TABLE_NAMES}
         merged = dict(incoming)
-        counts_new = {"messages": incoming["messages"], "tool_calls": incoming["tool_calls"]}
+        before = {"messages": 0, "tool_calls": 0}
         if not reset and self.has("sessions"):
             old = {n: self.table(n) for n in TABLE_NAMES}
+            before = {n: old[n].count() for n in before}
             reread = files.select("session_id")
             for name, keys in KEEP_FIRST.items():
                 base = old[name]
                 if name in ("messages", "tool_calls"):
+                    # rows of re-read transcripts are replaced by their new copies
                     base = base.join(reread, "session_id", "left_anti")
                 added = incoming[name].join(base.select(*keys), keys, "left_anti")
                 merged[name] = base.unionByName(added)
-                if name in counts_new:
-                    counts_new[name] = incoming[name].join(old[name].select(*keys), keys, "left_anti")
             for name, keys in KEEP_LAST.items():
                 merged[name] = old[name].join(incoming[name].select(*keys), keys, "left_anti") \
                     .unionByName(incoming[name])
             merged["file_access"] = build.build_file_access(merged["tool_calls"])
-        versions = {}
-        for name in TABLE_NAMES:
+        # tool_calls first: it materialises the shared parsed records.
+        order = ["tool_calls", "sessions", "messages", "file_access", "subagents", "prompts", "daily_stats"]
+        for name in order:
             self._write(name, merged[name], run)
-            versions[name] = run
-        counts = (incoming["sessions"].agg(F.count("*").cast("long").alias("sessions"))
-                  .crossJoin(counts_new["messages"].agg(F.count("*").cast("long").alias("messages")))
-                  .crossJoin(counts_new["tool_calls"].agg(F.count("*").cast("long").alias("tool_calls")))
-                  .crossJoin(files.agg(F.count("*").cast("long").alias("files_processed")))
-                  .crossJoin(count_skipped_by_age(inputs.log_files, since_days, project, now)))
-        result = counts.collect()[0]
-        self._publish(versions, run, now)
+        written = {n: self._read_version(n, run) for n in ("messages", "tool_calls")}
+        result = (
+            fresh.sessions.count(),
+            written["messages"].count() - before["messages"],
+            written["tool_calls"].count() - before["tool_calls"],
+            files.count(),
+            count_skipped_by_age(inputs.log_files, since_days, project, now).collect()[0]["skipped"],
+        )
+        self._publish({n: run for n in TABLE_NAMES}, run, now)
         for df in (fresh.session_records, fresh.sessions, fresh.tool_calls, fresh.file_access):
             df.unpersist()
-        return self.spark.createDataFrame([tuple(result)], schemas.RUN_COUNTS)
+        return self.spark.createDataFrame([result], schemas.RUN_COUNTS)
+
+    def _read_version(self, name: str, version: str) -> DataFrame:
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._version_path(name, version))
 
     # ------------------------------------------------------------------ reading out
 
