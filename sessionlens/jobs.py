@@ -39,7 +39,7 @@ def as_of(spark: SparkSession) -> dt.date:
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
-    return Tables.from_captured(spark, folder)
+    return Tables.from_captured(spark, folder, materialize=True)
 
 
 def scratch(spark: SparkSession, name: str) -> str:

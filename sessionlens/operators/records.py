@@ -4,8 +4,8 @@ This is the only place that touches raw JSON. Each line is parsed once into a
 Variant, every field the builders need is extracted and long text is cut, and
 the Variant is dropped, so the shuffles that follow move small rows.
 
-Duplicate deliveries of a line (same ``file_path`` and ``line_no``) are
-removed here with an aggregate on that key, which Spark combines map-side.
+Parsed records still contain re-shipped copies of a line; each builder
+removes them with :func:`once` on just the columns it needs.
 """
 
 from __future__ import annotations
@@ -141,8 +141,24 @@ def stage_lines(lines: DataFrame, max_chars: int | None = MAX_LINE_CHARS) -> Dat
     return staged.withColumn("_reason", reason).drop("_too_long")
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has
+    cores (a few large files or row groups) over all cores before parsing.
+
+    The rows are hash-partitioned on ``(file_path, line_no)``, which is also
+    the key that removes re-shipped copies, so that step needs no further
+    shuffle. A large input already has many splits and is parsed where it is
+    read, so only narrow parsed rows are shuffled.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores * 2, "file_path", "line_no")
+
+
 def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS) -> DataFrame:
-    """One record per distinct transcript line, with the fields the tables need.
+    """One record per delivered transcript line (copies included; see
+    :func:`once`), with the fields the tables need.
 
     Output columns: location (``file_path``, ``line_no``, ``shipped_at``,
     ``root``, ``project_path``, ``session_id``), ``status`` (``ok``, or the
@@ -151,7 +167,7 @@ def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS) ->
     ``uses`` and ``results`` block arrays, ``n_tool_use`` (in any role), and
     for oversized lines ``big_ts`` and ``big_summary``.
     """
-    staged = stage_lines(lines.select("file_path", "line_no", "shipped_at", "line"), max_chars)
+    staged = stage_lines(spread(lines.select("file_path", "line_no", "shipped_at", "line")), max_chars)
 
     v = F.col("v")
     msg = F.variant_get(v, "$.message", "variant")
@@ -197,16 +213,21 @@ def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS) ->
         F.when(oversized, big_ts).alias("big_ts"),
         F.when(oversized, big_summary).alias("big_summary"),
     )
-    records = records.withColumn("n_tool_use", F.coalesce(F.size("uses"), F.lit(0)).cast("long"))
-    return dedupe_lines(records)
+    return records.withColumn("n_tool_use", F.coalesce(F.size("uses"), F.lit(0)).cast("long"))
+
 
+def once(df: DataFrame) -> DataFrame:
+    """Drop re-shipped copies: one row per distinct delivered line.
 
-def dedupe_lines(df: DataFrame) -> DataFrame:
-    """Keep one row per ``(file_path, line_no)``: re-shipped copies of a line
-    are identical, so any copy will do; the earliest shipment is kept."""
-    cols = [c for c in df.columns if c not in ("file_path", "line_no")]
-    picked = F.min_by(F.struct(*cols), F.col("shipped_at")).alias("r")
-    return df.groupBy("file_path", "line_no").agg(picked).select("file_path", "line_no", "r.*")
+    Copies of a line are identical, so rows are grouped on every column but
+    ``shipped_at`` and the earliest shipment is kept. Builders call this on the
+    few columns they need, so it stays a narrow hash aggregate combined
+    map-side; steps that are idempotent (``min``, ``max``, ``max_by``) skip it.
+    """
+    if "shipped_at" not in df.columns:
+        return df.distinct()
+    keys = [c for c in df.columns if c != "shipped_at"]
+    return df.groupBy(*keys).agg(F.min("shipped_at").alias("shipped_at")).select(*df.columns)
 
 
 def message_rows(records: DataFrame) -> Column:

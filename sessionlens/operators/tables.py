@@ -15,7 +15,7 @@ from ..functions.expressions import (epoch_micros, file_stem, from_epoch_millis,
                                      project_name, prompt_pattern, root_of, seconds_between,
                                      word_count)
 from .ordering import ordinal, running_count
-from .records import MAX_LINE_CHARS, message_rows, parse_transcript_lines, stage_lines
+from .records import MAX_LINE_CHARS, message_rows, once, parse_transcript_lines, spread, stage_lines
 
 _S = F.try_variant_get
 
@@ -35,7 +35,7 @@ def build_messages(records: DataFrame) -> DataFrame:
     including this one, in line order. A uuid found in several files keeps its
     first-shipped copy.
     """
-    m = records.filter(message_rows(records)).select(
+    m = once(records.filter(message_rows(records)).select(
         "file_path", "line_no", "shipped_at", "session_id",
         F.coalesce("uuid", F.concat_ws("-", "session_id", F.col("line_no").cast("string"))).alias("uuid"),
         "parent_uuid",
@@ -46,7 +46,7 @@ def build_messages(records: DataFrame) -> DataFrame:
         F.nullif("text", F.lit("")).alias("content_text"),
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("content_length"),
         "cwd",
-    )
+    ))
     m = running_count(
         m, ["file_path"], F.floor(F.col("line_no") / TURN_BUCKET_LINES), [F.col("line_no")],
         (F.col("role") == "user") & ~F.col("is_sidechain"), "turn_number")
@@ -121,12 +121,15 @@ def build_sessions(records: DataFrame) -> DataFrame:
     order; ``primary_model`` is the most used model, ties to the one seen first.
     """
     r = records
-    is_msg = message_rows(r)
+    lines = once(r.select("file_path", "line_no", "shipped_at", "status", "rec_type", "ts", "big_ts", "summary",
+                          "big_summary", "msg_kind", "role", "n_tool_use", "input_tokens", "output_tokens",
+                          "cache_read_tokens", "cache_create_tokens"))
+    is_msg = message_rows(lines)
     role = F.col("role")
     t = F.coalesce("ts", "big_ts")
     summary_text = (F.when((F.col("status") == "ok") & (F.col("rec_type") == "summary"), F.col("summary"))
                     .when(F.col("status") == "oversized", F.col("big_summary")))
-    main = r.groupBy("file_path").agg(
+    main = lines.groupBy("file_path").agg(
         F.min(t).alias("first_message_at"),
         F.max(t).alias("last_message_at"),
         F.count_if(is_msg & (role == "user")).cast("long").alias("user_message_count"),
@@ -172,7 +175,8 @@ def build_sessions(records: DataFrame) -> DataFrame:
 def session_models(records: DataFrame) -> DataFrame:
     """Per file: sorted distinct models and the most frequent one (ties go to
     the model seen first)."""
-    m = records.filter(message_rows(records) & (F.col("model") != ""))
+    m = once(records.filter(message_rows(records) & (F.col("model") != ""))
+             .select("file_path", "line_no", "shipped_at", "model"))
     per_model = m.groupBy("file_path", "model").agg(F.count("*").alias("n"), F.min("line_no").alias("first"))
     return per_model.groupBy("file_path").agg(
         F.array_sort(F.collect_list("model")).alias("models_used"),
@@ -198,6 +202,9 @@ def build_sessions_lite(lines: DataFrame, listing: DataFrame, min_bytes: int = 2
     """
     big = listing.filter(F.col("size_bytes") > min_bytes).select("file_path")
     r = parse_transcript_lines(lines.join(big, "file_path", "left_semi"), max_line_chars)
+    r = once(r.select("file_path", "line_no", "shipped_at", "status", "rec_type", "ts", "summary", "msg_kind",
+                      "role", "model", "n_tool_use", "input_tokens", "output_tokens", "cache_read_tokens",
+                      "cache_create_tokens"))
     ok = F.col("status") == "ok"
     not_meta = ~F.coalesce(F.col("rec_type"), F.lit("")).isin("summary", "progress")
     is_msg = ok & not_meta & F.col("msg_kind").isin("object", "absent")
@@ -241,7 +248,9 @@ def build_subagents(records: DataFrame, tool_calls: DataFrame, tolerance_s: floa
     ``agent_type`` comes from the parent session's nearest ``Task`` call
     (see :func:`match_subagent_types`).
     """
-    r = records.filter(F.col("status") == "ok")
+    r = once(records.filter(F.col("status") == "ok").select(
+        "file_path", "line_no", "shipped_at", "msg_kind", "role", "text", "model", "n_tool_use", "input_tokens",
+        "output_tokens", "ts"))
     is_obj = F.col("msg_kind").isin("object", "absent")
     role = F.col("role")
     first_prompt = F.when(is_obj & (role == "user") & (F.col("text") != ""), F.substring("text", 1, 500))
@@ -341,7 +350,7 @@ def build_prompts(history_lines: DataFrame) -> DataFrame:
     one); the earliest line wins. Word count and label use the full text; the
     stored text is cut to 2000. A zero or missing timestamp is null.
     """
-    staged = stage_lines(history_lines.select("file_path", "line_no", "shipped_at", "line"), None)
+    staged = stage_lines(spread(history_lines.select("file_path", "line_no", "shipped_at", "line")), None)
     staged = staged.filter(F.col("_reason").isNull())
     v = F.col("v")
     ts_raw = _S(v, "$.timestamp", "string")

@@ -19,6 +19,7 @@ from ..functions.expressions import root_of
 from ..operators import tables as build
 from ..operators.records import parse_transcript_lines
 from ..sources.logs import CapturedLogs
+from .checkpoints import cut_lineage
 
 TABLE_NAMES = ("sessions", "messages", "tool_calls", "subagents", "file_access", "prompts", "daily_stats")
 
@@ -33,6 +34,12 @@ class LineInputs:
     stats_files: DataFrame
     log_files: DataFrame
 
+    @classmethod
+    def scanned(cls, spark: SparkSession, base: str) -> "LineInputs":
+        """Inputs read straight from a folder of developer roots."""
+        from ..sources.logs import scan_log_folder
+        return cls(**scan_log_folder(spark, base))
+
     @classmethod
     def captured(cls, spark: SparkSession, folder: str) -> "LineInputs":
         src = CapturedLogs.in_folder(folder)
@@ -46,15 +53,21 @@ class Tables:
 
     inputs: LineInputs | None = None
     persist: bool = False
+    materialize: bool = False
     _given: dict = field(default_factory=dict)
 
     @classmethod
-    def from_lines(cls, inputs: LineInputs, persist: bool = False) -> "Tables":
-        return cls(inputs=inputs, persist=persist)
+    def from_lines(cls, inputs: LineInputs, persist: bool = False, materialize: bool = False) -> "Tables":
+        """Tables over line-level inputs. ``persist`` caches the parsed records
+        and the most reused tables for a run that writes several tables;
+        ``materialize`` checkpoints the parsed records once, so a report that
+        combines several tables parses every line only once."""
+        return cls(inputs=inputs, persist=persist, materialize=materialize)
 
     @classmethod
-    def from_captured(cls, spark: SparkSession, folder: str, persist: bool = False) -> "Tables":
-        return cls.from_lines(LineInputs.captured(spark, folder), persist)
+    def from_captured(cls, spark: SparkSession, folder: str, persist: bool = False,
+                      materialize: bool = False) -> "Tables":
+        return cls.from_lines(LineInputs.captured(spark, folder), persist, materialize)
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> "Tables":
@@ -78,13 +91,19 @@ class Tables:
             raise ValueError(f"table {name} is not available")
         return make()
 
+    def _records(self, lines: DataFrame) -> DataFrame:
+        parsed = parse_transcript_lines(lines)
+        if self.materialize:
+            return cut_lineage(parsed)
+        return self._keep(parsed)
+
     @cached_property
     def session_records(self) -> DataFrame:
-        return self._keep(parse_transcript_lines(self.inputs.session_lines))
+        return self._records(self.inputs.session_lines)
 
     @cached_property
     def subagent_records(self) -> DataFrame:
-        return parse_transcript_lines(self.inputs.subagent_lines)
+        return self._records(self.inputs.subagent_lines)
 
     @cached_property
     def sessions(self) -> DataFrame:

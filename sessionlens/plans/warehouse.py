@@ -33,6 +33,17 @@ KEEP_FIRST = {"messages": ["uuid"], "tool_calls": ["tool_use_id"], "prompts": ["
 KEEP_LAST = {"sessions": ["session_id"], "subagents": ["agent_id"], "daily_stats": ["root", "date"]}
 
 
+def merge_keep_first(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Insert-if-absent: incoming rows whose key is not stored yet are added;
+    stored rows win."""
+    return existing.unionByName(incoming.join(existing.select(*keys), keys, "left_anti"))
+
+
+def merge_keep_last(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Upsert: incoming rows replace stored rows with the same key."""
+    return existing.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+
+
 class Warehouse:
     """A warehouse folder. ``location`` may be any path Spark can write."""
 
@@ -123,7 +134,7 @@ class Warehouse:
         sub_lines = inputs.subagent_lines.withColumn("_parent", sub_parent) \
             .join(chosen.withColumnRenamed("file_path", "_parent"), "_parent", "left_semi").drop("_parent")
         fresh = Tables.from_lines(LineInputs(lines, sub_lines, inputs.history_lines, inputs.stats_files,
-                                             inputs.log_files), persist=True)
+                                             inputs.log_files), persist=True, materialize=True)
         incoming = {n: fresh.table(n) for n in TABLE_NAMES}
         merged = dict(incoming)
         before = {"messages": 0, "tool_calls": 0}
@@ -136,11 +147,9 @@ class Warehouse:
                 if name in ("messages", "tool_calls"):
                     # rows of re-read transcripts are replaced by their new copies
                     base = base.join(reread, "session_id", "left_anti")
-                added = incoming[name].join(base.select(*keys), keys, "left_anti")
-                merged[name] = base.unionByName(added)
+                merged[name] = merge_keep_first(base, incoming[name], keys)
             for name, keys in KEEP_LAST.items():
-                merged[name] = old[name].join(incoming[name].select(*keys), keys, "left_anti") \
-                    .unionByName(incoming[name])
+                merged[name] = merge_keep_last(old[name], incoming[name], keys)
             merged["file_access"] = build.build_file_access(merged["tool_calls"])
         # tool_calls first: it materialises the shared parsed records.
         order = ["tool_calls", "sessions", "messages", "file_access", "subagents", "prompts", "daily_stats"]

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from ..operators import tables as build
-from ..operators.records import parse_transcript_lines
+from ..operators.records import once, parse_transcript_lines
 
 BUCKETS = 64
 SESSION_COLUMNS = ["session_id", "project_path", "first_message_at", "last_message_at", "message_count",
@@ -80,7 +80,7 @@ class StreamStore:
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of captured lines into the store."""
-        parsed = parse_transcript_lines(lines).withColumn("bucket", _bucket())
+        parsed = once(parse_transcript_lines(lines)).withColumn("bucket", _bucket())
         old = self.records(before_batch=batch_id)
         if old is not None:
             touched = parsed.select("bucket").distinct()
