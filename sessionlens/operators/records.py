@@ -207,12 +207,22 @@ def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS) ->
         _n(v, "$.message.usage.output_tokens").alias("output_tokens"),
         _n(v, "$.message.usage.cache_read_input_tokens").alias("cache_read_tokens"),
         _n(v, "$.message.usage.cache_creation_input_tokens").alias("cache_create_tokens"),
-        _content_parts(content_arr, content).alias("text"),
-        _tool_uses(content_arr).alias("uses"),
-        _tool_results(content_arr).alias("results"),
+        content.alias("_content"),
+        content_arr.alias("_blocks"),
         F.when(oversized, big_ts).alias("big_ts"),
         F.when(oversized, big_summary).alias("big_summary"),
     )
+    # Block-level work uses higher-order functions, which run interpreted; it
+    # sits in its own projection so the field extraction above stays in
+    # whole-stage code generation.
+    blocks, body = F.col("_blocks"), F.col("_content")
+    records = records.select(
+        *[c for c in records.columns if c not in ("_content", "_blocks", "big_ts", "big_summary")],
+        _content_parts(blocks, body).alias("text"),
+        _tool_uses(blocks).alias("uses"),
+        _tool_results(blocks).alias("results"),
+        "big_ts", "big_summary",
+    )
     return records.withColumn("n_tool_use", F.coalesce(F.size("uses"), F.lit(0)).cast("long"))
 
 

@@ -8,6 +8,7 @@ executor-local disks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,6 +29,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the checkpoint folder and return it with a fresh plan."""
+    """Materialise ``df`` to the checkpoint folder and return it with a fresh plan.
+
+    The input is cached while it is written, since an eager checkpoint
+    otherwise computes it twice (once to run the job, once to write it).
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

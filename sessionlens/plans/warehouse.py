@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import tables as build
+from ..operators.records import spread
 from ..sources.selection import count_skipped_by_age, select_log_files
 from .tables import TABLE_NAMES, LineInputs, Tables
 
@@ -128,10 +129,12 @@ class Warehouse:
         run = now.strftime("%Y%m%d%H%M%S%f") + "-" + _uuid.uuid4().hex[:8]
         files = select_log_files(inputs.log_files, since_days, project, now)
         chosen = files.select("file_path")
-        lines = inputs.session_lines.join(chosen, "file_path", "left_semi")
+        # Spread first: the file filter below may run as a broadcast join at
+        # runtime, which keeps the input's few splits.
+        lines = spread(inputs.session_lines).join(chosen, "file_path", "left_semi")
         # Subagent transcripts live in a folder named after their session's file.
         sub_parent = F.regexp_replace("file_path", r"/([^/]*)/subagents/[^/]*$", "/$1.jsonl")
-        sub_lines = inputs.subagent_lines.withColumn("_parent", sub_parent) \
+        sub_lines = spread(inputs.subagent_lines).withColumn("_parent", sub_parent) \
             .join(chosen.withColumnRenamed("file_path", "_parent"), "_parent", "left_semi").drop("_parent")
         fresh = Tables.from_lines(LineInputs(lines, sub_lines, inputs.history_lines, inputs.stats_files,
                                              inputs.log_files), persist=True, materialize=True)

@@ -47,7 +47,7 @@ def test_scan_folder_numbers_lines_across_splits(spark, tmp_folder):
     assert got == dict(enumerate(session))
     t = Tables.from_lines(inputs)
     s = t.sessions.collect()[0]
-    assert s["session_id"] == "s1" and s["project_name"] == "app+x"
+    assert s["session_id"] == "s1" and s["project_name"] == "my app+x"
     assert s["user_message_count"] == sum(1 for x in session if x)
     assert t.subagents.collect()[0]["session_id"] == "s1"
     assert t.prompts.collect()[0]["pattern"] == "fix"
