@@ -142,7 +142,7 @@ def _decoded_path(col):
 def scan_stats_documents(spark: SparkSession, pattern: str, base: str | None = None) -> DataFrame:
     """Read whole statistics documents, one row per file."""
     try:
-        raw = spark.read.option("wholetext", "true").text(pattern)
+        raw = spark.read.text(pattern, wholetext=True)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], STATS_SCHEMA)
