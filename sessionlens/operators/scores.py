@@ -149,21 +149,30 @@ def _finish(df: DataFrame, *keys: str) -> DataFrame:
 
 def scores_by_user(tables, as_of, days: int = 7) -> DataFrame:
     """The scores per developer root, so absolute-count rules do not saturate
-    on pooled logs. A root with no windowed rows scores 100, 100, 70, 100."""
+    on pooled logs. A root with no windowed rows scores 100, 100, 70, 100.
+
+    Messages, calls and file accesses are first reduced to per-session totals;
+    only those small rows are joined to the session's root and summed.
+    """
     roots = tables.session_roots()
-    msgs = tables.messages.join(roots, "session_id")
-    fa = tables.file_access.join(roots, "session_id")
-    calls = tables.tool_calls.join(roots, "session_id")
-    m, r = context_totals(msgs, fa, as_of, days, ["root"])
-    t = tool_totals(calls, as_of, days, ["root"])
-    p = prompt_totals(tables.prompts, as_of, days, ["root"])
-    h = health_totals(fa, as_of, days, ["root"])
+    m, r = context_totals(tables.messages, tables.file_access, as_of, days, ["session_id"])
+    t = tool_totals(tables.tool_calls, as_of, days, ["session_id"])
+    reads = windowed(tables.file_access.filter(F.col("access_type") == "read"), "timestamp", as_of, days)
+    heavy = (reads.groupBy("session_id", "file_path").agg(F.count("*").alias("n"))
+             .groupBy("session_id").agg(F.count_if(F.col("n") >= 5).cast("double").alias("heavy_pairs")))
+
+    def by_root(df: DataFrame, cols: list[str]) -> DataFrame:
+        return df.join(roots, "session_id").groupBy("root").agg(*[F.sum(c).alias(c) for c in cols])
+
+    parts = [by_root(m, ["cache_reads", "input_tokens"]), by_root(r, ["reads", "repeats"]),
+             by_root(t, ["calls", "errors"]), by_root(heavy, ["heavy_pairs"]),
+             prompt_totals(tables.prompts, as_of, days, ["root"])]
     j = tables.log_roots()
-    for part in (m, r, t, p, h):
+    for part in parts:
         j = j.join(part, "root", "left")
 
     def z(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0.0))
+        return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
 
     out = j.select(
         "root",
