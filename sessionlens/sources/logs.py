@@ -101,9 +101,8 @@ def scan_jsonl(spark: SparkSession, pattern: str, base: str | None = None) -> Da
     """Read JSON-lines files into captured-line rows.
 
     ``line_no`` is the 0-based position of the line in its file, blank lines
-    included. Spark reads a file in several splits; the split's start offset and
-    the monotonically increasing id order the lines within a file, and a
-    window per file numbers them. ``base`` is removed from the front of each
+    included, numbered per file split (see below), so a very large file is
+    spread over many tasks. ``base`` is removed from the front of each
     path so file paths read ``<root>/projects/...``. A pattern with no match
     gives no rows. ``shipped_at`` is the file's modification time.
     """
@@ -124,10 +123,16 @@ def scan_jsonl(spark: SparkSession, pattern: str, base: str | None = None) -> Da
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
     )
-    w = Window.partitionBy("file_path").orderBy("_block", "_seq")
-    return df.select(
+    # A split is read by one task in order, so its rows carry consecutive ids.
+    # Each split's first id and size come from a small aggregate (one row per
+    # split); the lines before a split are the sizes of the file's earlier
+    # splits. No window ever spans a whole file.
+    splits = df.groupBy("file_path", "_block").agg(F.min("_seq").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return df.join(splits, ["file_path", "_block"]).select(
         "file_path",
-        (F.row_number().over(w) - 1).cast("long").alias("line_no"),
+        (F.col("_offset") + F.col("_seq") - F.col("_first")).cast("long").alias("line_no"),
         "line",
         utc_wall_clock(F.col("_mtime")).alias("shipped_at"),
     )
