@@ -3,7 +3,7 @@
 Top-k uses ``orderBy(...).limit(k)``, which Spark plans as a per-partition
 top-k merged on one task (``TakeOrderedAndProject``): only k rows per
 partition move. Positions over an unbounded result avoid a single-partition
-window: the result is checkpointed, range-partitioned on the sort keys,
+window: the result is range-partitioned on the sort keys,
 numbered within each partition, and offset by the sizes of the partitions
 before them (one small row per partition).
 """
@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..plans.checkpoints import cut_lineage
-
 
 def top(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """Rows in ``order``; the first ``k`` when ``k`` is not None."""

@@ -28,13 +28,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, cache: bool = False) -> DataFrame:
     """Materialise ``df`` to the checkpoint folder and return it with a fresh plan.
 
-    The input is cached while it is written, since an eager checkpoint
-    otherwise computes it twice (once to run the job, once to write it).
+    An eager checkpoint computes its input twice (once to run the job, once to
+    write it). With ``cache`` the input is held in storage meanwhile, which
+    pays off when the input is expensive to compute (parsing raw lines) but
+    not for the small states of iterative jobs.
     """
     checkpoint_dir(df.sparkSession)
+    if not cache:
+        return df.checkpoint(eager=True)
     held = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return held.checkpoint(eager=True)

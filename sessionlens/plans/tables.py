@@ -94,7 +94,7 @@ class Tables:
     def _records(self, lines: DataFrame) -> DataFrame:
         parsed = parse_transcript_lines(lines)
         if self.materialize:
-            return cut_lineage(parsed)
+            return cut_lineage(parsed, cache=True)
         return self._keep(parsed)
 
     @cached_property
