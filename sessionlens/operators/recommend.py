@@ -39,6 +39,8 @@ def _short(col: str) -> Column:
 def _rec(df: DataFrame, rule: str, category: str, priority: Column, subject: Column, saved: Column | None,
          data: Column, title: Column, description: Column, action: Column, prompt: Column,
          impact: Column, order: list[Column]) -> DataFrame:
+    """Rows of one rule in its own order, with the order keys as ``_o0``,
+    ``_o1``... for :func:`recommendations`; :func:`public` drops them."""
     return df.select(
         F.lit(rule).alias("rule"), F.lit(category).alias("category"), priority.alias("priority"),
         subject.cast("string").alias("subject"),
@@ -48,12 +50,18 @@ def _rec(df: DataFrame, rule: str, category: str, priority: Column, subject: Col
         *[o.alias(f"_o{i}") for i, o in enumerate(order)])
 
 
-def rec_memory_file(file_access: DataFrame, as_of, days: int = 7, k: int | None = 10) -> DataFrame:
+def public(df: DataFrame) -> DataFrame:
+    """A rule's rows without its internal order keys, in the rule's order."""
+    keys = [c for c in df.columns if c.startswith("_o")]
+    return df.orderBy(*keys).select(*REC_COLUMNS) if keys else df.select(*REC_COLUMNS)
+
+
+def rec_memory_file(file_access: DataFrame, as_of, days: int = 7, k: int | None = 10, keys: bool = False) -> DataFrame:
     """Often re-read files that belong in the project memory file."""
     c = top(_memory_candidates(file_access, as_of, days, 2.0),
             [F.desc("reads_per_session"), F.asc("file_path")], k)
     rps = F.col("reads_per_session")
-    return _rec(
+    out = _rec(
         c, "memory_file", "context", F.when(rps >= 4, "high").otherwise("medium"), F.col("file_path"),
         F.col("total_reads") * 500,
         F.struct(F.col("file_path"), F.col("sessions"), F.col("total_reads").alias("reads"),
@@ -66,15 +74,16 @@ def rec_memory_file(file_access: DataFrame, as_of, days: int = 7, k: int | None
                         F.col("file_path")),
         F.format_string("About %d tokens of repeated reads", F.col("total_reads") * 500),
         [-rps, F.col("file_path")])
+    return out if keys else public(out)
 
 
 def rec_reduce_rereads(file_access: DataFrame, as_of, days: int = 7, k: int | None = 10,
-                       min_reads: int = 5) -> DataFrame:
+                       min_reads: int = 5, keys: bool = False) -> DataFrame:
     """Files read ``min_reads`` or more times in one session."""
     p = reads_per_session_path(file_access, as_of, days).filter(F.col("reads") >= min_reads)
     p = top(p, [F.desc("reads"), F.asc("file_path"), F.asc("session_id")], k)
     r = F.col("reads")
-    return _rec(
+    out = _rec(
         p, "reduce_rereads", "context", F.when(r >= 8, "high").otherwise("medium"),
         F.concat_ws(" ", "file_path", "session_id"), (r - 1) * 800,
         F.struct(F.col("file_path"), _short("session_id").alias("session_id"), r.alias("reads_in_session")),
@@ -85,10 +94,11 @@ def rec_reduce_rereads(file_access: DataFrame, as_of, days: int = 7, k: int | No
                         F.col("file_path")),
         F.format_string("About %d tokens", (r - 1) * 800),
         [-r, F.col("file_path"), F.col("session_id")])
+    return out if keys else public(out)
 
 
 def rec_session_hygiene(sessions: DataFrame, as_of, days: int = 7, k: int | None = 10,
-                        max_turns: int = 40, max_seconds: float = 10800) -> DataFrame:
+                        max_turns: int = 40, max_seconds: float = 10800, keys: bool = False) -> DataFrame:
     """Sessions that ran over ``max_turns`` turns or ``max_seconds``."""
     s = windowed(sessions, "first_message_at", as_of, days).filter(
         (F.col("user_message_count") > max_turns) | (F.col("duration_seconds") > max_seconds))
@@ -96,7 +106,7 @@ def rec_session_hygiene(sessions: DataFrame, as_of, days: int = 7, k: int | None
     turns = F.col("user_message_count")
     hours = F.col("duration_seconds") / 3600.0
     project = F.when(F.coalesce(F.col("project_name"), F.lit("")) == "", "unknown").otherwise(F.col("project_name"))
-    return _rec(
+    out = _rec(
         s, "session_hygiene", "session", F.when((turns > 100) | (hours > 10), "high").otherwise("medium"),
         F.col("session_id"), None,
         F.struct(_short("session_id").alias("session_id"), project.alias("project"), turns.alias("turns"),
@@ -108,12 +118,13 @@ def rec_session_hygiene(sessions: DataFrame, as_of, days: int = 7, k: int | None
         F.lit("Summarise where we are in five bullet points so I can continue in a fresh session."),
         F.lit("Smaller context per turn"),
         [-turns.cast("double"), F.col("session_id")])
+    return out if keys else public(out)
 
 
-def rec_edit_retry(tool_calls: DataFrame, as_of, days: int = 7, k: int | None = 10) -> DataFrame:
+def rec_edit_retry(tool_calls: DataFrame, as_of, days: int = 7, k: int | None = 10, keys: bool = False) -> DataFrame:
     """Files whose edits failed repeatedly in one session."""
     e = ap_edit_retry_cycle(tool_calls, as_of, days, k)
-    return _rec(
+    out = _rec(
         e, "edit_retry", "session", F.lit("medium"), F.concat_ws(" ", "file_path", "session_id"),
         F.col("errors") * 2000,
         F.struct(F.col("file_path"), _short("session_id").alias("session_id"), F.col("errors"),
@@ -125,6 +136,7 @@ def rec_edit_retry(tool_calls: DataFrame, as_of, days: int = 7, k: int | None =
         F.format_string("Read %s again, then make the edit.", F.col("file_path")),
         F.format_string("About %d tokens of failed edits", F.col("errors") * 2000),
         [-F.col("errors").cast("double"), F.col("session_id"), F.col("file_path")])
+    return out if keys else public(out)
 
 
 def _agent_groups(subagents: DataFrame, as_of, days: int, cond: Column) -> DataFrame:
@@ -137,14 +149,14 @@ def _agent_groups(subagents: DataFrame, as_of, days: int, cond: Column) -> DataF
 
 
 def rec_model_downgrade(subagents: DataFrame, as_of, days: int = 7, max_messages: int = 10,
-                        min_launches: int = 2) -> DataFrame:
+                        min_launches: int = 2, keys: bool = False) -> DataFrame:
     """Agent types whose largest-model launches finish in few messages."""
     g = _agent_groups(subagents, as_of, days,
                       F.col("model").contains("opus") & (F.col("message_count") < max_messages))
     g = g.filter(F.col("launches") >= min_launches)
     subject = F.concat_ws(" ", "agent_type", "model")
     saved = F.expr("total_tokens * 3 div 4")
-    return _rec(
+    out = _rec(
         g, "model_downgrade", "model", F.lit("high"), subject, saved,
         F.struct(F.col("agent_type"), F.col("launches"), round1(F.col("avg_msgs")).alias("avg_msgs"),
                  F.col("total_tokens")),
@@ -155,16 +167,17 @@ def rec_model_downgrade(subagents: DataFrame, as_of, days: int = 7, max_messages
         F.format_string("Run the %s agent on a smaller model.", F.col("agent_type")),
         F.format_string("About %d tokens on the largest model", saved),
         [subject])
+    return out if keys else public(out)
 
 
 def rec_model_upgrade(subagents: DataFrame, as_of, days: int = 7, min_messages: int = 30,
-                      min_launches: int = 3, min_avg_tokens: float = 5000) -> DataFrame:
+                      min_launches: int = 3, min_avg_tokens: float = 5000, keys: bool = False) -> DataFrame:
     """Agent types whose smallest-model launches run long and heavy."""
     g = _agent_groups(subagents, as_of, days,
                       F.col("model").contains("haiku") & (F.col("message_count") > min_messages))
     g = g.filter((F.col("launches") >= min_launches) & (F.col("avg_tokens") > min_avg_tokens))
     subject = F.concat_ws(" ", "agent_type", "model")
-    return _rec(
+    out = _rec(
         g, "model_upgrade", "model", F.lit("low"), subject, None,
         F.struct(F.col("agent_type"), F.col("launches"), round1(F.col("avg_msgs")).alias("avg_msgs"),
                  F.bround(F.col("avg_tokens"), 0).cast("long").alias("avg_tokens_per_launch")),
@@ -175,6 +188,7 @@ def rec_model_upgrade(subagents: DataFrame, as_of, days: int = 7, min_messages:
         F.format_string("Run the %s agent on a larger model and compare.", F.col("agent_type")),
         F.lit("Fewer turns per task"),
         [subject])
+    return out if keys else public(out)
 
 
 def _prompt_totals(prompts: DataFrame, as_of, days: int) -> DataFrame:
@@ -186,13 +200,13 @@ def _prompt_totals(prompts: DataFrame, as_of, days: int) -> DataFrame:
                  F.avg("word_count").alias("avg_words"))
 
 
-def rec_action_verbs(prompts: DataFrame, as_of, days: int = 7, min_share: float = 60) -> DataFrame:
+def rec_action_verbs(prompts: DataFrame, as_of, days: int = 7, min_share: float = 60, keys: bool = False) -> DataFrame:
     """Most classified prompts match no intent: start with an action verb."""
     t = _prompt_totals(prompts, as_of, days)
     total = F.when(F.col("n") == 0, F.lit(1)).otherwise(F.col("n"))
     t = t.withColumn("other_pct", pct(F.col("other"), total)).filter(F.col("other_pct") > min_share)
     share = F.col("other_pct")
-    return _rec(
+    out = _rec(
         t, "action_verbs", "prompt", F.when(share > 75, "high").otherwise("medium"), F.lit(None), None,
         F.struct(round1(share).alias("other_pct"), F.col("n").alias("total_prompts"),
                  round1(F.col("avg_words")).alias("avg_words")),
@@ -202,12 +216,13 @@ def rec_action_verbs(prompts: DataFrame, as_of, days: int = 7, min_share: float
         F.lit("Fix the failing test in parser_test.py by handling empty input."),
         F.lit("Fewer clarifying turns"),
         [F.lit(0)])
+    return out if keys else public(out)
 
 
-def rec_short_prompts(prompts: DataFrame, as_of, days: int = 7, min_count: int = 10) -> DataFrame:
+def rec_short_prompts(prompts: DataFrame, as_of, days: int = 7, min_count: int = 10, keys: bool = False) -> DataFrame:
     """Many prompts have fewer than five words."""
     t = _prompt_totals(prompts, as_of, days).filter(F.col("very_short") > min_count)
-    return _rec(
+    out = _rec(
         t, "short_prompts", "prompt", F.lit("medium"), F.lit(None), None,
         F.struct(F.col("very_short").alias("very_short_count"), F.col("n").alias("total_prompts")),
         F.lit("Give fuller prompts"),
@@ -216,6 +231,7 @@ def rec_short_prompts(prompts: DataFrame, as_of, days: int = 7, min_count: int =
         F.lit("Add input validation to the signup form and show errors inline."),
         F.lit("Fewer follow-up turns"),
         [F.lit(0)])
+    return out if keys else public(out)
 
 
 # Tool-specific advice: (tool, action, example prompt).
@@ -241,13 +257,13 @@ def _advice(tool: Column, idx: int, default: str) -> Column:
 
 
 def rec_tool_errors(tool_calls: DataFrame, as_of, days: int = 7, min_errors: int = 5,
-                    min_rate: float = 8) -> DataFrame:
+                    min_rate: float = 8, keys: bool = False) -> DataFrame:
     """Tools with many errors and a high error rate, with tool-specific advice."""
     t = tool_stats(tool_calls, as_of, days).withColumn("error_pct", round1(pct(F.col("errors"), F.col("calls"))))
     t = t.filter((F.col("errors") > min_errors) & (F.col("error_pct") > min_rate)) \
         .orderBy(F.desc("errors"), F.asc("tool_name"))
     tool = F.col("tool_name")
-    return _rec(
+    out = _rec(
         t, "tool_errors", "tools", F.when(F.col("error_pct") >= 15, "high").otherwise("medium"), tool,
         F.col("errors") * 1500,
         F.struct(tool.alias("tool"), F.col("errors"), F.col("calls").alias("total"), F.col("error_pct")),
@@ -258,18 +274,19 @@ def rec_tool_errors(tool_calls: DataFrame, as_of, days: int = 7, min_errors: int
         _advice(tool, 2, "Show me why the last call failed and retry with corrected input."),
         F.format_string("About %d tokens of failed calls", F.col("errors") * 1500),
         [-F.col("errors").cast("double"), tool])
+    return out if keys else public(out)
 
 
 _BUILDERS = {
-    "memory_file": lambda t, a, d: rec_memory_file(t.file_access, a, d),
-    "reduce_rereads": lambda t, a, d: rec_reduce_rereads(t.file_access, a, d),
-    "session_hygiene": lambda t, a, d: rec_session_hygiene(t.sessions, a, d),
-    "edit_retry": lambda t, a, d: rec_edit_retry(t.tool_calls, a, d),
-    "model_downgrade": lambda t, a, d: rec_model_downgrade(t.subagents, a, d),
-    "model_upgrade": lambda t, a, d: rec_model_upgrade(t.subagents, a, d),
-    "action_verbs": lambda t, a, d: rec_action_verbs(t.prompts, a, d),
-    "short_prompts": lambda t, a, d: rec_short_prompts(t.prompts, a, d),
-    "tool_errors": lambda t, a, d: rec_tool_errors(t.tool_calls, a, d),
+    "memory_file": lambda t, a, d: rec_memory_file(t.file_access, a, d, keys=True),
+    "reduce_rereads": lambda t, a, d: rec_reduce_rereads(t.file_access, a, d, keys=True),
+    "session_hygiene": lambda t, a, d: rec_session_hygiene(t.sessions, a, d, keys=True),
+    "edit_retry": lambda t, a, d: rec_edit_retry(t.tool_calls, a, d, keys=True),
+    "model_downgrade": lambda t, a, d: rec_model_downgrade(t.subagents, a, d, keys=True),
+    "model_upgrade": lambda t, a, d: rec_model_upgrade(t.subagents, a, d, keys=True),
+    "action_verbs": lambda t, a, d: rec_action_verbs(t.prompts, a, d, keys=True),
+    "short_prompts": lambda t, a, d: rec_short_prompts(t.prompts, a, d, keys=True),
+    "tool_errors": lambda t, a, d: rec_tool_errors(t.tool_calls, a, d, keys=True),
 }
 
 
