@@ -108,14 +108,19 @@ def select_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return _select(LineInputs.captured(spark, folder).log_files)
 
 
-def bad_line_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that ingest skips, with the reason; the quarantine with the
-    lines' text is stored as a side table."""
+def quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The skipped lines with their reason and text, stored as a side table."""
     i = LineInputs.captured(spark, folder)
     q = build.quarantine(i.session_lines, i.subagent_lines, i.history_lines)
     target = scratch(spark, "quarantine")
     q.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).drop("line")
+    return spark.read.parquet(target)
+
+
+def bad_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that ingest skips, with the reason; the quarantine with the
+    lines' text is stored as a side table."""
+    return quarantine(spark, folder).drop("line")
 
 
 # ----------------------------------------------------------------------------- context, tools, prompts
@@ -361,6 +366,11 @@ def search_sessions(spark, folder):
     return browse.search_sessions(_tables(spark, folder).sessions)
 
 
+def session_projects(spark, folder):
+    """Project names for the session browser's filter list."""
+    return browse.session_projects(_tables(spark, folder).sessions)
+
+
 def session_efficiency(spark, folder):
     t = _tables(spark, folder)
     return browse.session_efficiency(t.sessions, t.messages, t.tool_calls, t.file_access)
