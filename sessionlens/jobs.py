@@ -113,7 +113,7 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     i = LineInputs.captured(spark, folder)
     q = build.quarantine(i.session_lines, i.subagent_lines, i.history_lines)
     target = scratch(spark, "quarantine")
-    q.write.mode("overwrite").parquet(target)
+    q.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

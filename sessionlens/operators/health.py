@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import pct, round1
 from ..functions.window import windowed
 from .ranking import top, with_position
-from .usage import reads, reads_per_path, reads_per_session_path
+from .usage import reads_per_path, reads_per_session_path
 
 # Paths that are already project memory (case-sensitive).
 MEMORY_FILE_NAME = "CLAUDE.md"
@@ -106,4 +106,4 @@ def memory_file_suggestions(file_access: DataFrame, as_of, days: int = 30, n: in
 
 
 __all__ = ["high_access_projects", "memory_file_candidates", "context_fragmenters", "error_prone_projects",
-           "memory_file_suggestions", "reads"]
+           "memory_file_suggestions"]

@@ -16,7 +16,6 @@ from ..functions.expressions import clamp, truncate_int
 from ..functions.window import windowed
 
 WEIGHTS = {"context": 0.30, "tools": 0.25, "prompts": 0.20, "health": 0.25}
-EMPTY = {"context": 100, "tools": 100, "prompts": 70, "health": 100}
 
 
 def _agg(df: DataFrame, keys: list[str], *aggs: Column) -> DataFrame:

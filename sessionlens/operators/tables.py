@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import (epoch_micros, file_stem, from_epoch_millis, parent_dir,
-                                     project_name, prompt_pattern, root_of, seconds_between,
+                                     project_name, prompt_pattern, seconds_between,
                                      word_count)
 from .ordering import ordinal, running_count
 from .records import MAX_LINE_CHARS, message_rows, once, parse_transcript_lines, spread, stage_lines

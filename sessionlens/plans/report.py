@@ -51,7 +51,7 @@ def write_report(tables, as_of, days: int, path: str) -> DataFrame:
     rows = []
     for name, df in sections(tables, as_of, days).items():
         target = os.path.join(path, name)
-        df.coalesce(1).write.mode("overwrite").json(target)
+        df.coalesce(1).write.mode("errorifexists").json(target)
         rows.append(spark.read.schema(df.schema).json(target)
                     .agg(F.lit(name).alias("section"), F.lit(target).alias("path"),
                          F.count("*").cast("long").alias("rows")))

@@ -7,7 +7,6 @@ only planned when first used, and transcripts are parsed once per bundle.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -149,7 +148,3 @@ class Tables:
         return (self.inputs.session_lines.select(root_of(F.col("file_path")).alias("root"))
                 .unionByName(self.inputs.history_lines.select(root_of(F.col("file_path")).alias("root")))
                 .distinct())
-
-
-def warehouse_path(base: str, name: str) -> str:
-    return os.path.join(base, name)

@@ -90,7 +90,7 @@ class Warehouse:
 
     def _write(self, name: str, df: DataFrame, version: str) -> None:
         target = self._version_path(name, version)
-        df.select(*schemas.columns(schemas.TABLES[name])).write.mode("overwrite").parquet(target)
+        df.select(*schemas.columns(schemas.TABLES[name])).write.mode("errorifexists").parquet(target)
 
     def _publish(self, versions: dict[str, str], run: str, now: dt.datetime) -> None:
         current = self.meta()
@@ -99,7 +99,7 @@ class Warehouse:
         rows["schema_version"] = SCHEMA_VERSION
         rows["last_ingest"] = now.isoformat(sep=" ")
         df = self.spark.createDataFrame(sorted(rows.items()), "key string, value string")
-        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.location, "meta", f"v={run}"))
+        df.coalesce(1).write.mode("errorifexists").parquet(os.path.join(self.location, "meta", f"v={run}"))
         self._meta = None
 
     def write_table(self, name: str, df: DataFrame, now: dt.datetime | None = None) -> DataFrame:
@@ -236,11 +236,11 @@ def export_frame(df: DataFrame, name: str, fmt: str, path: str, as_of=None, days
     if fmt == "csv":
         cols = [F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("array", "map", "struct")
                 else F.col(f.name) for f in df.schema.fields]
-        df.select(*cols).write.mode("overwrite").option("header", "true").csv(target)
+        df.select(*cols).write.mode("errorifexists").option("header", "true").csv(target)
     elif fmt == "json":
-        df.write.mode("overwrite").json(target)
+        df.write.mode("errorifexists").json(target)
     elif fmt == "parquet":
-        df.write.mode("overwrite").parquet(target)
+        df.write.mode("errorifexists").parquet(target)
     else:
         raise ValueError(f"unknown format {fmt!r}; expected csv, json or parquet")
     return target

@@ -7,8 +7,9 @@ and re-shipped more than once. Each micro-batch is handled by
 1. the new lines are parsed into records (the same parser as batch ingest)
    and de-duplicated on ``(file_path, line_no)`` against the records already
    stored, looking only at the hash buckets the batch touches;
-2. the new records are written to ``records/batch=<id>``; a replayed batch id
-   overwrites its own folder, so a restart neither loses nor double-counts;
+2. the new records are written to a new attempt folder of the batch; the
+   batch counts once its meta rows name that folder, so a restart after a
+   stop writes a fresh attempt and neither loses nor double-counts lines;
 3. derived tables are rebuilt from the stored records with the batch
    builders: sessions only for the transcripts the batch touched, merged into
    the previous version; hourly tool errors from all stored records, since a
@@ -21,6 +22,8 @@ Progress is tracked by Spark's streaming checkpoint.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,59 +61,73 @@ class StreamStore:
                 return None
             raise
 
+    def _committed(self, key: str, before_batch: int | None = None) -> DataFrame | None:
+        """Meta rows of ``key``: the latest committed attempt of each batch."""
+        m = self._read(self._path("meta"))
+        if m is None:
+            return None
+        m = m.filter(F.col("key") == key)
+        if before_batch is not None:
+            m = m.filter(F.col("batch") < before_batch)
+        return m.groupBy("batch").agg(F.max_by("value", "attempt").alias("value"))
+
     def records(self, before_batch: int | None = None) -> DataFrame | None:
-        """Stored records, optionally only those of batches before ``before_batch``."""
-        df = self._read(self._path("records"))
-        if df is not None and before_batch is not None:
-            df = df.filter(F.col("batch") < before_batch)
-        return df
+        """Stored records of committed batches (before ``before_batch`` if given)."""
+        committed = self._committed("records", before_batch)
+        paths = [r["value"] for r in committed.collect()] if committed is not None else []
+        if not paths:
+            return None
+        return (self.spark.read.option("basePath", self._path("records")).parquet(*paths)
+                .drop("batch", "attempt"))
 
     def table(self, name: str, before_batch: int | None = None) -> DataFrame | None:
         """The latest version of a derived table (of a batch before
         ``before_batch`` when given)."""
-        m = self._read(self._path("meta"))
-        if m is None:
+        committed = self._committed(name, before_batch)
+        if committed is None:
             return None
-        m = m.filter(F.col("key") == name)
-        if before_batch is not None:
-            m = m.filter(F.col("batch") < before_batch)
-        latest = m.agg(F.max("batch")).collect()[0][0]
-        row = m.filter((F.col("batch") == latest) & (F.col("key") == name)).collect()
+        row = committed.orderBy(F.desc("batch")).limit(1).collect()
         return self.spark.read.parquet(row[0]["value"]) if row else None
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of captured lines into the store."""
+        """Fold one micro-batch of captured lines into the store.
+
+        Every attempt writes new folders; the batch counts once its meta rows
+        are written, and a replay after a stop simply writes another attempt
+        whose meta supersedes the earlier one.
+        """
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         parsed = once(parse_transcript_lines(lines)).withColumn("bucket", _bucket())
         old = self.records(before_batch=batch_id)
         if old is not None:
             touched = parsed.select("bucket").distinct()
             seen = old.join(touched, "bucket", "left_semi").select("file_path", "line_no")
             parsed = parsed.join(seen, ["file_path", "line_no"], "left_anti")
-        target = self._path("records", f"batch={batch_id}")
-        parsed.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        target = self._path("records", f"batch={batch_id}", f"attempt={attempt}")
+        parsed.write.partitionBy("bucket").parquet(target)
+        outputs = {"records": target}
 
-        stored = self.records()
         # A batch of nothing but re-shipped lines writes no data files.
         new = self.spark.read.schema(parsed.schema).parquet(target)
+        earlier = [old] if old is not None else []
+        stored = earlier[0].unionByName(new, allowMissingColumns=True) if earlier else new
         files = new.select("file_path").distinct()
-        outputs = {}
         if "sessions" in self.derived:
             rebuilt = build.build_sessions(stored.join(files, "file_path", "left_semi").drop("batch", "bucket"))
             previous = self.table("sessions", before_batch=batch_id)
             if previous is not None:
                 rebuilt = previous.join(files, "file_path", "left_anti").unionByName(rebuilt)
-            out = self._path("sessions", f"batch={batch_id}")
-            rebuilt.write.mode("overwrite").parquet(out)
+            out = self._path("sessions", f"batch={batch_id}", f"attempt={attempt}")
+            rebuilt.write.parquet(out)
             outputs["sessions"] = out
         if "hourly_tool_errors" in self.derived:
             calls = build.build_tool_calls(stored.drop("batch", "bucket"))
-            hourly = hourly_tool_errors(calls)
-            out = self._path("hourly_tool_errors", f"batch={batch_id}")
-            hourly.write.mode("overwrite").parquet(out)
+            out = self._path("hourly_tool_errors", f"batch={batch_id}", f"attempt={attempt}")
+            hourly_tool_errors(calls).write.parquet(out)
             outputs["hourly_tool_errors"] = out
         meta = self.spark.createDataFrame([(k, v) for k, v in outputs.items()], "key string, value string") \
-            .withColumn("batch", F.lit(batch_id).cast("long"))
-        meta.coalesce(1).write.mode("overwrite").parquet(self._path("meta", f"b={batch_id}"))
+            .withColumn("batch", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
+        meta.coalesce(1).write.parquet(self._path("meta", f"b={batch_id}-{attempt}"))
 
     derived: tuple[str, ...] = ("sessions", "hourly_tool_errors")
 
