@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 DATA = os.environ["TEST_DATA_DIR"]
 AS_OF = "2026-12-01"
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+                                            *filter(None, [os.environ.get("PYTHONPATH")])])
 
 
 @pytest.fixture(scope="session")
