@@ -39,7 +39,7 @@ MAX_SKETCH_DISTANCE = 18
 #: Nodes of a bucket up to which they are paired; larger buckets are searched in packs.
 MAX_PAIRED = 100
 #: Shingles that a pack of sets holds on average at most.
-PACK_SHINGLES = 200_000
+PACK_SHINGLES = 50_000
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -118,12 +118,11 @@ def _near(sketch: str, other: str) -> Column:
 
 
 def _across(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """``groups`` (``hub``, ``node``, ``component``, ``of_hub``) with shingles, in packs of bounded size."""
+    """``groups`` (``hub``, ``node``, ``component``, ``of_hub``) with their sets, in packs of bounded size by ``hub`` and ``block``."""
     sized = cut_lineage(groups.join(sets, "node"))
-    blocks = sized.groupBy("hub").agg(F.ceil(F.sum(F.size("shingles")) / PACK_SHINGLES).alias("blocks"))
-    return (sized.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-            .groupBy("hub", "block", "of_hub").agg(F.collect_list(F.struct("node", "component", "shingles")).alias("pack"))
-            .select("hub", "of_hub", "pack"))
+    blocks = cut_lineage(sized.groupBy("hub").agg(F.ceil(F.sum(F.size("shingles")) / PACK_SHINGLES).alias("blocks")))
+    return (sized.join(broadcast_if_small(blocks), "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+            .groupBy("hub", "block", "of_hub").agg(F.collect_list(F.struct("node", "component", "shingles")).alias("pack")))
 
 
 def _search(packs: DataFrame, similarity: float) -> DataFrame:
@@ -152,8 +151,10 @@ def _search(packs: DataFrame, similarity: float) -> DataFrame:
                 links += [(node, other) for other in inner[0][alike[one_each]]]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    outer = packs.where("not of_hub").select("hub", F.col("pack").alias("outer"))
-    return outer.join(packs, "hub").select("outer", "pack").mapInArrow(compare, "a long, b long")
+    outer = packs.where("not of_hub").select("hub", F.col("block").alias("outer_block"), F.col("pack").alias("outer"))
+    # A large group has many pairs of packs, and any task can take each of them.
+    spread = outer.join(packs, "hub").repartition("hub", "outer_block", "block", "of_hub")
+    return spread.select("outer", "pack").mapInArrow(compare, "a long, b long")
 
 
 def _links(texts: DataFrame, nodes: DataFrame, width: int, similarity: float) -> DataFrame:
