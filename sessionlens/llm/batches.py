@@ -41,7 +41,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Consecutive parts of ``batch`` with about ``max_bytes`` of text each; a longer text is a part by itself."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     start, total = 0, 0
@@ -78,7 +78,7 @@ def words_of(texts: Texts, separators: np.ndarray = SPACES) -> Words:
     return Words(starts, np.flatnonzero(ends_here) + 1, np.searchsorted(starts, offsets))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     """The powers 0 to ``length`` of the base, and their inverses modulo 2**64."""
     both = []
@@ -98,7 +98,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_spans(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte spans, equal for spans that differ in the case of A-Z only."""
-    powers, inverses = _powers(1 << max(22, int(len(texts.data)).bit_length()))
+    powers, inverses = _powers(1 << max(20, int(len(texts.data)).bit_length()))
     sums = np.zeros(len(texts.data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[texts.data] * powers[:len(texts.data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])

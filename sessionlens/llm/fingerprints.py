@@ -36,7 +36,7 @@ def fingerprints(docs: DataFrame, keys: list[str], text_col: str = "text") -> Da
     empty texts have one without any bit set. Null keys are a key like others.
     """
     terms = docs.select(*keys, F.explode_outer(_terms(F.coalesce(F.col(text_col), F.lit("")))).alias("term"))
-    terms = terms.withColumn("other", F.xxhash64("term"))
+    terms = terms.withColumn("other", F.when(F.col("term").isNotNull(), F.xxhash64("term")))
     lanes = [(source, k) for source in ("term", "other") for k in range(32)]
     votes = terms.groupBy(*keys).agg(F.count("term").alias("n"), *(
         F.sum(F.shiftrightunsigned(source, k).bitwiseAND(F.lit(LANES))).alias(f"{source}_{k}") for source, k in lanes))

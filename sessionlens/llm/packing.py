@@ -10,6 +10,7 @@ equal length, so none is padded.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from .batches import slices
 
 #: Words whose tokens a worker keeps at most; then it starts over.
-MAX_KEPT_WORDS = 600_000
+MAX_KEPT_WORDS = 400_000
 
 
 class WordTokens:
@@ -36,16 +37,17 @@ class WordTokens:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def word_ids(self, words: list[str]) -> list[np.ndarray]:
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as 32-bit integers."""
         if len(self.known) + len(words) > MAX_KEPT_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, dtype=np.uint32)
+                self.known[word] = array("I", encoded.ids).tobytes()
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,9 +57,9 @@ class WordTokens:
         words = pc.ascii_split_whitespace(apart)
         coded = words.flatten().dictionary_encode()
         each = self.word_ids(coded.dictionary.to_pylist())
-        lengths = np.array([len(x) for x in each] + [1], dtype=np.int64)
+        lengths = np.array([len(x) // 4 for x in each] + [1], dtype=np.int64)
         begins = np.cumsum(lengths) - lengths
-        pool = np.concatenate([*each, np.array([end_id], np.uint32)])
+        pool = np.frombuffer(b"".join(each) + array("I", [end_id]).tobytes(), np.uint32)
         bounds = words.offsets.to_numpy().astype(np.int64)
         bounds -= bounds[0]
         order = np.insert(coded.indices.to_numpy().astype(np.int64), bounds[1:], len(each))
@@ -98,7 +100,7 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = 4096, end_id: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_tokens(tokenizer_path)
-        for part in (s for b in batches for s in slices(b, "text", 16 << 20)):
+        for part in (s for b in batches for s in slices(b, "text", 4 << 20)):
             ids, offsets = words.encode(part.column("text"), end_id)
             totals = np.diff(offsets)
             cuts = [piece_lengths(n, longest) for n in totals.tolist()]

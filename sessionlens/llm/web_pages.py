@@ -129,7 +129,10 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     words = np.array([weights.get(f"word {b.kind}", 0.5) + weights.get(f"part {b.part}", -4.0 if b.part.startswith("-") else 0.0)
                       for b in blocks])
     tags = np.array([sum(min(-0.01, weights.get(f"tag {t}", -0.1)) for t in b.tags) for b in blocks])
-    start, end = best_region(words * np.array([_size(b) for b in blocks]) + tags)
+    scores = words * np.array([_size(b) for b in blocks]) + tags
+    # What is left out anyway, such as an advert within an article, hardly parts what stands around it.
+    scores = np.where([b.part.startswith("-") for b in blocks], np.maximum(scores, -1.0), scores)
+    start, end = best_region(scores)
     return "\n".join(b.text for b in blocks[start:end] if not b.part.startswith("-"))
 
 
