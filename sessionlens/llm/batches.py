@@ -52,6 +52,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iter
         total += size
     if start < batch.num_rows:
         yield batch.slice(start)
+    pa.default_memory_pool().release_unused()  # workers live on between stages
 
 
 def texts_of(column: pa.Array) -> Texts:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .batches import slices
 
 #: Words whose tokens a worker keeps at most; then it starts over.
-MAX_KEPT_WORDS = 400_000
+MAX_KEPT_WORDS = 200_000
 
 
 class WordTokens:
@@ -100,7 +100,7 @@ def pack(docs: DataFrame, tokenizer_path: str, longest: int = 4096, end_id: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_tokens(tokenizer_path)
-        for part in (s for b in batches for s in slices(b, "text", 4 << 20)):
+        for part in (s for b in batches for s in slices(b, "text", 2 << 20)):
             ids, offsets = words.encode(part.column("text"), end_id)
             totals = np.diff(offsets)
             cuts = [piece_lengths(n, longest) for n in totals.tolist()]
