@@ -175,3 +175,14 @@ def truncate_int(x: Column) -> Column:
 
 def clamp(x: Column, lo: int, hi: int) -> Column:
     return F.greatest(F.lit(lo), F.least(F.lit(hi), x))
+
+
+def parse_whole_json(text: Column) -> Column:
+    """``text`` as a variant, or null unless it is exactly one JSON value.
+
+    Spark's parser ignores what follows the first value, so the text is parsed
+    as the first of two array elements, and the second must be in its place.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    value = F.coalesce(F.variant_get(both, "$[0]", "variant"), F.parse_json(F.lit("null")))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == "end", value)

@@ -401,16 +401,16 @@ def table_status(spark, folder):
     return wh.table_status()
 
 
-def export_table(spark, folder, fmt: str = "csv"):
-    """Export the sessions table of the last 30 days in ``fmt`` and report
-    the rows read back from the written files."""
+def export_table(spark, folder, table: str = "sessions", fmt: str = "csv", days: int | None = None):
+    """Export a warehouse table in ``fmt``, whole or of the last ``days``, and
+    report the rows read back from the written files."""
     t = _tables(spark, folder)
     out = scratch(spark, "export")
-    target = export_frame(t.sessions, "sessions", fmt, out, as_of(spark), 30)
-    reader = spark.read.option("header", "true").csv if fmt == "csv" else (
+    target = export_frame(getattr(t, table), table, fmt, out, as_of(spark), days)
+    reader = spark.read.options(header="true", escape='"', multiLine="true").csv if fmt == "csv" else (
         spark.read.json if fmt == "json" else spark.read.parquet)
     back = reader(target)
-    return back.agg(F.lit("sessions").alias("table_name"), F.lit(fmt).alias("format"),
+    return back.agg(F.lit(table).alias("table_name"), F.lit(fmt).alias("format"),
                     F.lit(target).alias("path"), F.count("*").cast("long").alias("rows"))
 
 

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..plans.checkpoints import cut_lineage
+
 
 def top(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """Rows in ``order``; the first ``k`` when ``k`` is not None."""
@@ -28,7 +30,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     without moving the whole result to one task."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # Stored once, as dealing the rows out again could choose other boundaries.
+    ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid").orderBy(*order)
     numbered = ranged.withColumn("_rn", F.row_number().over(local))
     sizes = numbered.groupBy("_pid").agg(F.count("*").alias("_n"))

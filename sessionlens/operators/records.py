@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import (file_stem, parent_dir, project_name, root_of, strip_ws,
+from ..functions.expressions import (file_stem, parent_dir, parse_whole_json, project_name, root_of, strip_ws,
                                      wall_clock)
 
 MAX_LINE_CHARS = 1_000_000
@@ -133,7 +133,7 @@ def stage_lines(lines: DataFrame, max_chars: int | None = MAX_LINE_CHARS) -> Dat
               .withColumn("_text", strip_ws(F.col("line")))
               .drop("line")
               .withColumn("_too_long", too_long)
-              .withColumn("v", F.when((text != "") & ~F.col("_too_long"), F.try_parse_json(text))))
+              .withColumn("v", F.when((text != "") & ~F.col("_too_long"), parse_whole_json(text))))
     reason = (F.when(text == "", F.lit("blank"))
               .when(F.col("_too_long"), F.lit("oversized"))
               .when(F.col("v").isNull(), F.lit("malformed"))
@@ -180,7 +180,7 @@ def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS) ->
     # summary marker are taken from the raw text.
     head = F.col("_text")
     ts_at = F.locate('"timestamp":"', head)
-    big_ts = F.when(ts_at > 1, wall_clock(F.substring_index(F.substring(head, ts_at + 13, 27), '"', 1)))
+    big_ts = F.when(ts_at > 1, wall_clock(F.substring_index(F.substring(head, ts_at + 13, F.length(head)), '"', 1)))
     big_summary = F.when(F.substring(head, 1, 200).contains('"type":"summary"'), F.lit("(large message)"))
     oversized = F.col("_reason") == "oversized"
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import (epoch_micros, file_stem, from_epoch_millis, parent_dir,
+from ..functions.expressions import (epoch_micros, file_stem, from_epoch_millis, parent_dir, parse_whole_json,
                                      project_name, prompt_pattern, seconds_between,
                                      word_count)
 from .ordering import ordinal, running_count
@@ -392,28 +392,28 @@ def build_daily_stats(stats_files: DataFrame) -> DataFrame:
     Invalid documents are skipped; token-only dates give no row."""
     docs = (stats_files
             .select(F.regexp_extract("file_path", r"^(.*)/stats-cache\.json$", 1).alias("root"),
-                    F.try_parse_json("doc").alias("v"))
+                    parse_whole_json(F.col("doc")).alias("v"))
             .filter(F.col("v").isNotNull()))
     act = docs.select("root", F.posexplode(_S("v", "$.dailyActivity", "array<variant>")).alias("pos", "d"))
     act = act.select(
         "root", "pos",
-        _S("d", "$.date", "string").alias("date_text"),
+        _S("d", "$.date", "string").try_cast("date").alias("date"),
         *[F.coalesce(_S("d", f"$.{k}", "bigint"), F.lit(0)).cast("long").alias(c) for k, c in [
             ("messageCount", "message_count"), ("sessionCount", "session_count"),
             ("toolCallCount", "tool_call_count")]],
     )
-    act = (act.groupBy("root", "date_text")
+    act = (act.groupBy("root", "date")
            .agg(F.max_by(F.struct("message_count", "session_count", "tool_call_count"), "pos").alias("a"))
-           .select("root", "date_text", "a.*"))
+           .select("root", "date", "a.*"))
     tok = docs.select("root", F.posexplode(_S("v", "$.dailyModelTokens", "array<variant>")).alias("pos", "d"))
-    tok = tok.select("root", "pos", _S("d", "$.date", "string").alias("date_text"),
+    tok = tok.select("root", "pos", _S("d", "$.date", "string").try_cast("date").alias("date"),
                      _S("d", "$.tokensByModel", "map<string,bigint>").alias("m"))
-    tok = tok.groupBy("root", "date_text").agg(F.max_by("m", "pos").alias("tokens_by_model"))
-    j = act.join(tok, ["root", "date_text"], "left")
+    tok = tok.groupBy("root", "date").agg(F.max_by("m", "pos").alias("tokens_by_model"))
+    j = act.join(tok, ["root", "date"], "left")
     m = F.coalesce(F.col("tokens_by_model"), F.create_map().cast("map<string,bigint>"))
     return j.select(
         "root",
-        F.col("date_text").try_cast("date").alias("date"),
+        "date",
         "message_count", "session_count", "tool_call_count",
         m.alias("tokens_by_model"),
         F.aggregate(F.map_values(m), F.lit(0).cast("long"),

@@ -17,9 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid as _uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -41,8 +44,11 @@ def merge_keep_first(existing: DataFrame, incoming: DataFrame, keys: list[str])
 
 
 def merge_keep_last(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert: incoming rows replace stored rows with the same key."""
-    return existing.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+    """Upsert: incoming rows replace stored rows with the same key; null
+    equals null."""
+    new = incoming.select([F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    return existing.join(new, same, "left_anti").unionByName(incoming)
 
 
 class Warehouse:
@@ -65,7 +71,9 @@ class Warehouse:
         path = os.path.join(self.location, "meta")
         try:
             df = self.spark.read.schema("key string, value string, v string").parquet(path)
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         latest = df.agg(F.max("v").alias("v")).collect()[0]["v"]
         if latest is None:
@@ -236,7 +244,7 @@ def export_frame(df: DataFrame, name: str, fmt: str, path: str, as_of=None, days
     if fmt == "csv":
         cols = [F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("array", "map", "struct")
                 else F.col(f.name) for f in df.schema.fields]
-        df.select(*cols).write.mode("errorifexists").option("header", "true").csv(target)
+        df.select(*cols).write.mode("errorifexists").options(header="true", escape='"').csv(target)
     elif fmt == "json":
         df.write.mode("errorifexists").json(target)
     elif fmt == "parquet":
@@ -253,7 +261,10 @@ _READ_ONLY_PLANS = ("Project", "Filter", "Aggregate", "Sort", "GlobalLimit", "Lo
                     "Except", "OneRowRelation", "LocalRelation", "UnresolvedInlineTable", "Sample",
                     "RepartitionByExpression", "Repartition", "UnresolvedHint", "ResolvedHint",
                     "UnresolvedSubqueryColumnAliases", "UnresolvedTableValuedFunction", "WithCTE",
-                    "UnresolvedWith", "Range", "LateralJoin", "View", "InlineCTE")
+                    "UnresolvedWith", "Range", "LateralJoin", "View", "InlineCTE", "UnresolvedHaving",
+                    "WithWindowDefinition", "ExceptAll", "IntersectAll", "Except All", "Intersect All")
+# Functions that call Java code, and the clause that could spell their names in parts.
+_CALLS_OUT = re.compile(r"\b(reflect|try_reflect|java_method|identifier)\b`?(\s|/\*.*?\*/|--[^\n]*\n)*\(", re.I | re.S)
 
 
 def read_only_sql(spark: SparkSession, text: str) -> DataFrame:
@@ -266,7 +277,7 @@ def read_only_sql(spark: SparkSession, text: str) -> DataFrame:
     """
     parser = spark._jsparkSession.sessionState().sqlParser()
     plan = parser.parsePlan(text)
-    if not _is_query(plan):
+    if not _is_query(plan) or _CALLS_OUT.search(text):
         raise PermissionError("only read-only queries are allowed")
     return spark.sql(text)
 

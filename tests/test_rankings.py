@@ -34,3 +34,12 @@ def test_recommendation_categories(tables):
     assert all(r["priority"] == "medium" for r in medium)
     counts = recommend.recommendation_counts(recommend.recommendations(tables, AS_OF, 30)).collect()[0]
     assert counts["total"] == len(every) == counts["high"] + counts["medium"] + counts["low"]
+
+
+def test_positions_of_many_rows_are_a_permutation(spark):
+    from pyspark.sql import functions as F
+
+    from sessionlens.operators.ranking import with_position
+    rows = spark.range(300_000).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("payload"), 5).alias("text"))
+    found = with_position(rows, [F.col("k")]).agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
+    assert tuple(found) == (1, 300_000, 300_000)
