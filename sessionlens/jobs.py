@@ -2,8 +2,8 @@
 
 Each job takes a ``SparkSession`` and the folder holding the captured tables
 (``session_lines``, ``subagent_lines``, ``history_lines``, ``stats_files`` and
-``log_files`` as Parquet), builds the warehouse tables it needs and returns
-the report as a DataFrame. Nothing is collected to the driver except where a
+``log_files`` as Parquet) and returns the report as a DataFrame. The warehouse
+tables a report needs are built once and stored; later reports read them. Nothing is collected to the driver except where a
 job writes files and reports what it wrote.
 
 The reporting date is ``as_of``: taken from the session setting
@@ -24,7 +24,8 @@ from .operators import approx, browse, findings, health, recommend, scores, thre
 from .operators import tables as build
 from .plans import report as report_plan
 from .plans.checkpoints import checkpoint_dir
-from .plans.tables import LineInputs, Tables
+from .plans.stored import StoredTables
+from .plans.tables import LineInputs
 from .plans.warehouse import Warehouse, export_frame, read_only_sql
 from .sources.selection import select_log_files as _select
 
@@ -38,8 +39,9 @@ def as_of(spark: SparkSession) -> dt.date:
     return dt.date.fromisoformat(value) if value else DEFAULT_AS_OF
 
 
-def _tables(spark: SparkSession, folder: str) -> Tables:
-    return Tables.from_captured(spark, folder, materialize=True)
+def _tables(spark: SparkSession, folder: str) -> StoredTables:
+    """Stored tables of the folder, shared by all reports of a session."""
+    return StoredTables.from_captured(spark, folder)
 
 
 def scratch(spark: SparkSession, name: str) -> str:
@@ -48,47 +50,46 @@ def scratch(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "sessionlens", f"{name}-{uuid.uuid4().hex}")
 
 
-def _write_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write a built table to a new warehouse version and read it back."""
-    wh = Warehouse(spark, scratch(spark, "warehouse"))
-    return wh.write_table(name, df)
+def _new_tables(spark: SparkSession, folder: str) -> StoredTables:
+    """Tables in a new warehouse, built and written when used."""
+    return StoredTables(LineInputs.captured(spark, folder), Warehouse(spark, scratch(spark, "warehouse")))
 
 
 # ----------------------------------------------------------------------------- ingest
 
 def ingest_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the sessions table."""
-    return _write_and_read(spark, "sessions", _tables(spark, folder).sessions)
+    return _new_tables(spark, folder).sessions
 
 
 def ingest_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the messages table."""
-    return _write_and_read(spark, "messages", _tables(spark, folder).messages)
+    return _new_tables(spark, folder).messages
 
 
 def ingest_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the tool_calls table."""
-    return _write_and_read(spark, "tool_calls", _tables(spark, folder).tool_calls)
+    return _new_tables(spark, folder).tool_calls
 
 
 def ingest_subagents(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the subagents table (types from the nearest Task call)."""
-    return _write_and_read(spark, "subagents", _tables(spark, folder).subagents)
+    return _new_tables(spark, folder).subagents
 
 
 def ingest_file_access(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the file_access table."""
-    return _write_and_read(spark, "file_access", _tables(spark, folder).file_access)
+    return _new_tables(spark, folder).file_access
 
 
 def ingest_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the prompts table."""
-    return _write_and_read(spark, "prompts", _tables(spark, folder).prompts)
+    return _new_tables(spark, folder).prompts
 
 
 def ingest_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the daily_stats table."""
-    return _write_and_read(spark, "daily_stats", _tables(spark, folder).daily_stats)
+    return _new_tables(spark, folder).daily_stats
 
 
 def ingest_logs(spark: SparkSession, folder: str) -> DataFrame:

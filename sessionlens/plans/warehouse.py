@@ -145,7 +145,7 @@ class Warehouse:
         sub_lines = spread(inputs.subagent_lines).withColumn("_parent", sub_parent) \
             .join(chosen.withColumnRenamed("file_path", "_parent"), "_parent", "left_semi").drop("_parent")
         fresh = Tables.from_lines(LineInputs(lines, sub_lines, inputs.history_lines, inputs.stats_files,
-                                             inputs.log_files), persist=True, materialize=True)
+                                             inputs.log_files), persist=True)
         incoming = {n: fresh.table(n) for n in TABLE_NAMES}
         merged = dict(incoming)
         before = {"messages": 0, "tool_calls": 0}
@@ -175,7 +175,7 @@ class Warehouse:
             count_skipped_by_age(inputs.log_files, since_days, project, now).collect()[0]["skipped"],
         )
         self._publish({n: run for n in TABLE_NAMES}, run, now)
-        for df in (fresh.session_records, fresh.sessions, fresh.tool_calls, fresh.file_access):
+        for df in (fresh.session_records, fresh.subagent_records, fresh.sessions, fresh.tool_calls, fresh.file_access):
             df.unpersist()
         return self.spark.createDataFrame([result], schemas.RUN_COUNTS)
 

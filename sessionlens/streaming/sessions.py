@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
+from ..functions.expressions import EPOCH, epoch_micros, ntz
 from ..operators import tables as build
 from ..operators.records import once, parse_transcript_lines
 
@@ -135,7 +136,9 @@ class StreamStore:
 def hourly_tool_errors(tool_calls: DataFrame) -> DataFrame:
     """Calls and failures per hour (timestamp truncated) and tool name."""
     c = tool_calls.filter(F.col("timestamp").isNotNull())
-    return c.groupBy(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour"), "tool_name").agg(
+    # Counted from the epoch, as truncating would pass through the session's time zone.
+    hour = F.timestamp_add("HOUR", F.floor(epoch_micros(F.col("timestamp")) / 3_600_000_000), ntz(EPOCH))
+    return c.groupBy(hour.alias("hour"), "tool_name").agg(
         F.count("*").cast("long").alias("calls"), F.count_if("result_error").cast("long").alias("errors"))
 
 

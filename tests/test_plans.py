@@ -6,6 +6,7 @@ import io
 
 import pytest
 
+from sessionlens import jobs
 from sessionlens.operators import findings, usage
 from sessionlens.plans.tables import LineInputs, Tables
 from sessionlens.plans.warehouse import Warehouse
@@ -54,3 +55,23 @@ def test_lines_parsed_once_per_job(spark, sf001):
     p = plan_of(usage.tool_frequency(t.tool_calls, AS_OF))
     scans = [line for line in p.splitlines() if line.strip().startswith("(") and "Scan parquet" in line]
     assert len(scans) <= 2      # one scan of session_lines, possibly reused through an exchange
+
+
+def test_reports_read_only_the_stored_columns_they_need(spark, sf001):
+    jobs.overview(spark, sf001)
+    for report, unused in ((jobs.overview, "models_used"), (jobs.tool_frequency, "input_summary")):
+        p = plan_of(report(spark, sf001))
+        reads = [line for line in p.splitlines() if "ReadSchema" in line]
+        assert len(reads) == 1 and unused not in reads[0] and "line:" not in reads[0]
+        assert "Scan ExistingRDD" not in p and "InMemoryTableScan" not in p
+
+
+def test_tables_are_built_once_until_a_file_changes(spark, sf001, tmp_folder):
+    import os
+    import shutil
+    for name in ("session_lines", "subagent_lines", "history_lines", "stats_files", "log_files"):
+        shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), os.path.join(tmp_folder, f"{name}.parquet"))
+    first = jobs.prompt_patterns(spark, tmp_folder).inputFiles()
+    assert jobs.prompt_patterns(spark, tmp_folder).inputFiles() == first
+    os.utime(f"{tmp_folder}/history_lines.parquet", (1, 1))
+    assert jobs.prompt_patterns(spark, tmp_folder).inputFiles() != first
