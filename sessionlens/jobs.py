@@ -14,21 +14,25 @@ Windowed jobs use the analysis defaults for ``days`` and ``k``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, browse, findings, health, recommend, scores, threads, trends, usage
+from .operators import approx, browse, findings, health, recommend, scores, sequences, threads, trends, usage
 from .operators import tables as build
 from .plans import report as report_plan
 from .plans.checkpoints import checkpoint_dir
 from .plans.stored import StoredTables
 from .plans.tables import LineInputs
 from .plans.warehouse import Warehouse, export_frame, read_only_sql
+from .sources.selection import count_skipped_by_age
 from .sources.selection import select_log_files as _select
 
+logger = logging.getLogger(__name__)
+
 AS_OF_SETTING = "sessionlens.as_of"
 # The first midnight after the collection period the bundled runs report on.
 DEFAULT_AS_OF = dt.date(2026, 12, 1)
@@ -104,9 +108,14 @@ def ingest_large_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return build.build_sessions_lite(inputs.session_lines, inputs.log_files)
 
 
-def select_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every session transcript of the listing (no age or project filter)."""
-    return _select(LineInputs.captured(spark, folder).log_files)
+def select_log_files(spark: SparkSession, folder: str, since_days: float | None = None, project: str | None = None,
+                     now: dt.datetime | None = None) -> DataFrame:
+    """Session transcripts of the listing, by default all; logs how many were
+    skipped by age."""
+    listing = LineInputs.captured(spark, folder).log_files
+    skipped = count_skipped_by_age(listing, since_days, project, now).first()["skipped"]
+    logger.info("%d transcripts skipped by age", skipped)
+    return _select(listing, since_days, project, now)
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +159,14 @@ def recent_failures(spark, folder):
     return usage.recent_failures(_tables(spark, folder).tool_calls, as_of(spark))
 
 
+def tool_chains(spark, folder):
+    return sequences.tool_chains(_tables(spark, folder).tool_calls, as_of(spark))
+
+
+def tool_error_streaks(spark, folder):
+    return sequences.tool_error_streaks(_tables(spark, folder).tool_calls)
+
+
 def subagent_stats(spark, folder):
     return usage.subagent_stats(_tables(spark, folder).subagents, as_of(spark))
 
@@ -256,6 +273,10 @@ def memory_file_suggestions(spark, folder):
     return health.memory_file_suggestions(_tables(spark, folder).file_access, as_of(spark))
 
 
+def documentation_gaps(spark, folder):
+    return health.documentation_gaps(_tables(spark, folder).file_access, as_of(spark))
+
+
 # ----------------------------------------------------------------------------- scores
 
 def context_score(spark, folder):

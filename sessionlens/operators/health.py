@@ -107,3 +107,17 @@ def memory_file_suggestions(file_access: DataFrame, as_of, days: int = 30, n: in
 
 __all__ = ["high_access_projects", "memory_file_candidates", "context_fragmenters", "error_prone_projects",
            "memory_file_suggestions"]
+
+
+def documentation_gaps(file_access: DataFrame, as_of, days: int = 30, min_reads: int = 10) -> DataFrame:
+    """Folders whose own files were read at least ``min_reads`` times although
+    no project memory file of that very folder was ever touched."""
+    def directory():
+        return F.regexp_replace("file_path", "/[^/]*$", "").alias("directory")
+
+    read = reads_per_session_path(file_access, as_of, days).filter(F.col("file_path").contains("/"))
+    folders = read.select("*", directory()).groupBy("directory").agg(
+        F.sum("reads").alias("total_reads"), F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("file_path").alias("unique_files")).filter(F.col("total_reads") >= min_reads)
+    documented = file_access.filter(F.col("file_path").endswith("/CLAUDE.md")).select(directory()).distinct()
+    return folders.join(documented, "directory", "left_anti")
