@@ -21,7 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import approx, browse, findings, health, recommend, scores, sequences, threads, trends, usage
+from .operators import accounts, approx, browse, findings, health, recommend, scores, sequences, threads, trends, usage
 from .operators import tables as build
 from .plans import report as report_plan
 from .plans.checkpoints import checkpoint_dir
@@ -167,6 +167,24 @@ def tool_error_streaks(spark, folder):
     return sequences.tool_error_streaks(_tables(spark, folder).tool_calls)
 
 
+def _parsed(spark, folder):
+    """Parsed records of session and of subagent transcripts, for reports that need the transcript of a message."""
+    inputs = LineInputs.captured(spark, folder)
+    return tuple(build.parse_transcript_lines(lines) for lines in (inputs.session_lines, inputs.subagent_lines))
+
+
+def token_ledger(spark, folder):
+    return accounts.token_ledger(*_parsed(spark, folder), as_of(spark))
+
+
+def resumed_conversations(spark, folder):
+    return accounts.resumed_conversations(_parsed(spark, folder)[0], _tables(spark, folder).messages)
+
+
+def daily_stats_reconciliation(spark, folder):
+    return accounts.daily_stats_reconciliation(LineInputs.captured(spark, folder).stats_files, _parsed(spark, folder)[0])
+
+
 def subagent_stats(spark, folder):
     return usage.subagent_stats(_tables(spark, folder).subagents, as_of(spark))
 
