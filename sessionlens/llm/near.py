@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..plans.checkpoints import cut_lineage
 from .batches import mix, shingles_of, slices, texts_of
-from .components import connected_components
 from .joins import broadcast_if_small
 
 #: Positions of a signature, all of which go into the sketch as one bit each.

@@ -6,12 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sessionlens.llm.components import connected_components
 from sessionlens.llm.exact import exact_duplicates
 from sessionlens.llm.fingerprints import distance, fingerprints, search_fingerprints
 from sessionlens.llm.mixing import mix_sources
 from sessionlens.llm.near import near_duplicates
 from sessionlens.llm.sharding import longest_first, shard_documents
+from sessionlens.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, node int, n int"
 
