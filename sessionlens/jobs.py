@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from .operators import accounts, approx, browse, findings, health, recommend, scores, sequences, threads, trends, usage
 from .operators import tables as build
 from .plans import report as report_plan
+from .plans.anonymize import export_anonymized
 from .plans.checkpoints import checkpoint_dir
 from .plans.stored import StoredTables
 from .plans.tables import LineInputs
@@ -454,6 +456,12 @@ def export_table(spark, folder, table: str = "sessions", fmt: str = "csv", days:
                     F.lit(target).alias("path"), F.count("*").cast("long").alias("rows"))
 
 
+def anonymized_export(spark, folder, secret: bytes | None = None):
+    """Write a shareable copy of all tables and profile its text columns. Without
+    a ``secret`` a new one is drawn, so that nobody can compute the pseudonyms again."""
+    return export_anonymized(_tables(spark, folder), scratch(spark, "anonymized"), secret or secrets.token_bytes(32))
+
+
 # An example of the ad-hoc questions users ask: sessions and errors per project.
 EXAMPLE_SQL = """
 SELECT project_name, count(*) AS sessions, sum(tool_error_count) AS tool_errors

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.expressions import EPOCH, ntz
+from .selection import transcript_files
 
 LINES_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType(), False),
@@ -104,10 +105,12 @@ def scan_jsonl(spark: SparkSession, pattern: str, base: str | None = None) -> Da
     included, numbered per file split (see below), so a very large file is
     spread over many tasks. ``base`` is removed from the front of each
     path so file paths read ``<root>/projects/...``. A pattern with no match
-    gives no rows. ``shipped_at`` is the file's modification time.
+    gives no rows, and neither does a file that vanished or can't be read (see
+    :func:`scan_listed`). Invalid bytes are replaced. ``shipped_at`` is the
+    file's modification time.
     """
     try:
-        raw = spark.read.text(pattern)
+        raw = spark.read.options(ignoreMissingFiles="true", ignoreCorruptFiles="true").text(pattern)
     except Exception as exc:  # a glob with no match raises PATH_NOT_FOUND
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], LINES_SCHEMA)
@@ -120,7 +123,7 @@ def scan_jsonl(spark: SparkSession, pattern: str, base: str | None = None) -> Da
         path.alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
+        F.make_valid_utf8("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
     )
     # A split is read by one task in order, so its rows carry consecutive ids.
@@ -138,6 +141,17 @@ def scan_jsonl(spark: SparkSession, pattern: str, base: str | None = None) -> Da
     )
 
 
+def scan_listed(spark: SparkSession, listing: DataFrame, base: str) -> DataFrame:
+    """The lines (``file_path``, ``line_no``, ``line``) of the session transcripts in ``listing``.
+
+    ``base`` is the folder that holds the developer roots. A listed file that
+    is gone, empty or can't be read gives one row with null ``line_no`` and ``line``.
+    """
+    listed = transcript_files(listing).select("file_path").distinct()
+    lines = scan_jsonl(spark, f"{base.rstrip('/')}/*/projects/*/*.jsonl", base).drop("shipped_at")
+    return listed.join(lines, "file_path", "left")
+
+
 def _decoded_path(col):
     """``_metadata.file_path`` is a URI; decode it, keeping a literal ``+``."""
     p = F.regexp_replace(col, r"^file:(//)?", "")

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from sessionlens.plans.tables import LineInputs, Tables
+from sessionlens.sources.logs import scan_listed
 from sessionlens.sources.selection import select_log_files
 
 
@@ -55,3 +56,18 @@ def test_scan_folder_numbers_lines_across_splits(spark, tmp_folder):
     listing = select_log_files(inputs.log_files)
     assert [r["session_id"] for r in listing.collect()] == ["s1"]
     assert listing.filter(F.col("size_bytes") > 0).count() == 1
+
+
+def test_scan_survives_missing_and_broken_files(spark, tmp_folder):
+    project = os.path.join(tmp_folder, "devA", "projects", "-p q+r")
+    write_lines(os.path.join(project, "empty.jsonl"), [])
+    write_lines(os.path.join(project, "lines.jsonl"), ["a", "", " b\r", "c"])
+    with open(os.path.join(project, "bytes.jsonl"), "wb") as f:
+        f.write(b"x\xffy\rz")
+    names = ["empty", "lines", "bytes", "gone", "gone"]
+    listing = spark.createDataFrame([(f"devA/projects/-p q+r/{n}.jsonl", 1, None) for n in names],
+                                    "file_path string, size_bytes long, modified_at timestamp_ntz")
+    got = {(r["file_path"].rsplit("/")[-1], r["line_no"], r["line"]) for r in scan_listed(spark, listing, tmp_folder).collect()}
+    assert got == {("lines.jsonl", 0, "a"), ("lines.jsonl", 1, ""), ("lines.jsonl", 2, " b"), ("lines.jsonl", 3, "c"),
+                   ("bytes.jsonl", 0, "x\ufffdy"), ("bytes.jsonl", 1, "z"),
+                   ("gone.jsonl", None, None), ("empty.jsonl", None, None)}
