@@ -119,9 +119,10 @@ def _near(sketch: str, other: str) -> Column:
 
 def _across(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """``groups`` (``hub``, ``node``, ``component``, ``of_hub``) with their sets, in packs of bounded size by ``hub`` and ``block``."""
-    sized = cut_lineage(groups.join(sets, "node"))
-    blocks = cut_lineage(sized.groupBy("hub").agg(F.ceil(F.sum(F.size("shingles")) / PACK_SHINGLES).alias("blocks")))
-    return (sized.join(broadcast_if_small(blocks), "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    sizes = groups.join(sets.select("node", F.size("shingles").alias("size")), "node")
+    blocks = cut_lineage(sizes.groupBy("hub").agg(F.ceil(F.sum("size") / PACK_SHINGLES).alias("blocks")))
+    return (groups.join(broadcast_if_small(blocks), "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+            .join(sets, "node")
             .groupBy("hub", "block", "of_hub").agg(F.collect_list(F.struct("node", "component", "shingles")).alias("pack")))
 
 
