@@ -1,9 +1,10 @@
 """Fingerprints that differ in few bits for texts that differ in few words.
 
 Every pair of neighbouring words votes for or against each of 128 bits by its
-hash, as often as it occurs (SimHash). Fingerprints within a small Hamming
-distance are found through block tables: with more blocks than bits may
-differ, some choice of blocks agrees exactly, so every choice is a key.
+hash, as often as it occurs (SimHash). Fingerprints within a Hamming distance
+are found through their blocks: the bits that differ are spread over all
+blocks, so some block has few of them, and flipping up to so many bits of the
+query's block gives the other's.
 """
 
 from __future__ import annotations
@@ -18,6 +19,11 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Votes for two bits are summed in one number, each in 32 bits of it.
 LANES = 0x0000000100000001
 BITS = 128
+#: Blocks that a search looks up, and the bits of each.
+BLOCKS = 9
+WIDTH = BITS // BLOCKS
+#: Texts that share four in five of their word pairs were measured to differ in 5 to 24 bits, unrelated ones in 40 or more.
+NEAR = 26
 
 
 def _terms(text: Column) -> Column:
@@ -66,30 +72,39 @@ def as_hex(fingerprint: Column) -> Column:
     return F.lower(F.concat(*(F.lpad(F.hex(fingerprint[i]), 16, "0") for i in (0, 1))))
 
 
-def _block_keys(fingerprint: Column, radius: int) -> Column:
-    """One key per choice of blocks that may all agree. There are three blocks more than bits that may differ,
-    so three of them agree at least."""
-    blocks, width = radius + 3, BITS // (radius + 3)
+def _blocks(fingerprint: Column) -> list[Column]:
+    """The fingerprint's blocks as numbers; the bits that no block takes up are left out."""
     parts = []
-    for i in range(blocks):
-        low, high = i * width, BITS if i == blocks - 1 else (i + 1) * width
-        masks = [((1 << high) - (1 << low) >> 64 * w) & (1 << 64) - 1 for w in (0, 1)]
-        parts.append([fingerprint[w].bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)) for w, m in enumerate(masks) if m])
-    choices = combinations(range(blocks), 3)
-    return F.array(*(F.xxhash64(F.lit(n), *(p for i in choice for p in parts[i])) for n, choice in enumerate(choices)))
+    for low in range(0, BLOCKS * WIDTH, WIDTH):
+        part = F.shiftrightunsigned(fingerprint[low // 64], low % 64)
+        if low % 64 + WIDTH > 64:
+            part = part.bitwiseOR(F.shiftleft(fingerprint[low // 64 + 1], 64 - low % 64))
+        parts.append(part.bitwiseAND(F.lit((1 << WIDTH) - 1)))
+    return parts
 
 
-def search_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int = 3) -> DataFrame:
+def search_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int = NEAR) -> DataFrame:
     """All fingerprints of ``corpus`` within ``radius`` bits of each of ``queries``.
 
     Both have a column ``fingerprint``; repeated ones count once. Returns
     ``fingerprint``, ``found`` and ``distance``, the fingerprint itself included.
+    Each query is looked up under every key that differs from its own in up to
+    ``radius // BLOCKS`` bits, so a larger radius costs many more keys.
     """
     def keyed(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct().select(
-            name, F.posexplode(_block_keys(F.col(name), radius)).alias("table", "key"))
+        prints = df.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct()
+        return prints.select(name, F.explode(F.array(*(part + (n << WIDTH) for n, part in enumerate(_blocks(F.col(name)))))).alias("key"))
+
+    flips = radius // BLOCKS
+    masks = [sum(1 << bit for bit in bits) for n in range(flips + 1) for bits in combinations(range(WIDTH), n)]
+    asked = keyed(queries, "fingerprint").select("fingerprint", "key", F.explode(F.array(*(F.lit(m).cast("long") for m in masks))).alias("mask"))
+    asked = asked.select("fingerprint", F.col("key").bitwiseXOR(F.col("mask")).alias("key"))
+    stored = keyed(corpus, "found").withColumnRenamed("key", "found_key")
 
-    asked, stored = keyed(queries, "fingerprint"), keyed(corpus, "found").withColumnsRenamed({"table": "in_table", "key": "in_key"})
     apart = distance(F.col("fingerprint"), F.col("found"))
-    return (asked.join(stored, (F.col("table") == F.col("in_table")) & (F.col("key") == F.col("in_key")) & (apart <= radius))
-            .select("fingerprint", "found", apart.alias("distance")).distinct())
+    # A pair meets in every block that differs little; only the first counts.
+    differing = F.array(*(F.col("fingerprint")[i].bitwiseXOR(F.col("found")[i]) for i in (0, 1)))
+    first = F.coalesce(*(F.when(F.bit_count(part) <= flips, F.lit(n)) for n, part in enumerate(_blocks(differing))))
+    # Spark takes the keys for as few as the queries and would broadcast them.
+    return (asked.join(stored.hint("merge"), (F.col("key") == F.col("found_key")) & (apart <= radius) & (first == F.shiftright("key", WIDTH)))
+            .select("fingerprint", "found", apart.alias("distance")))

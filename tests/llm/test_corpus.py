@@ -123,6 +123,34 @@ def test_fingerprints_and_their_search(spark):
     assert near == {(tuple(r[0]), tuple(r[1])) for r in pairs.collect()} and len(near) > 100
 
 
+def test_search_finds_edited_texts(spark):
+    rng = random.Random(8)
+    texts = [[str(rng.randrange(5000)) for _ in range(300)] for _ in range(40)]
+    edited = [list(t) for t in texts]
+    for t in edited:
+        for _ in range(12):
+            t[rng.randrange(300)] = "edited"
+    both = docs(spark, [(i, " ".join(t), "s") for i, t in enumerate(texts + edited)])
+    found = fingerprints(both, ["doc_id"]).localCheckpoint()
+    prints = {r["doc_id"]: tuple(r["fingerprint"]) for r in found.collect()}
+    near = [(tuple(r["fingerprint"]), tuple(r["found"])) for r in search_fingerprints(found.where("doc_id < 40"), found).collect()]
+    assert sorted(near) == sorted((prints[i], prints[j]) for i in range(40) for j in (i, i + 40))
+
+
+@pytest.mark.parametrize("radius", [0, 12, 26, 30])
+def test_search_equals_comparing_all(spark, radius):
+    rng = random.Random(radius)
+    base = [rng.getrandbits(128) for _ in range(20)]
+    values = base + [b ^ sum(1 << k for k in rng.sample(range(128), n)) for b in base for n in range(0, 36, 2)]
+    def signed(v):
+        return [x - (1 << 64) if x >> 63 else x for x in (v & (1 << 64) - 1, v >> 64)]
+    stored = spark.createDataFrame([(signed(v),) for v in values], "fingerprint array<long>")
+    asked = spark.createDataFrame([(signed(v),) for v in base], "fingerprint array<long>")
+    found = [(tuple(r["fingerprint"]), tuple(r["found"]), r["distance"]) for r in search_fingerprints(asked, stored, radius).collect()]
+    wanted = {(tuple(signed(a)), tuple(signed(b)), (a ^ b).bit_count()) for a in base for b in values if (a ^ b).bit_count() <= radius}
+    assert sorted(found) == sorted(wanted)
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     for result in (near_duplicates(none), exact_duplicates(none), mix_sources(none), shard_documents(none), fingerprints(none, ["doc_id"])):
