@@ -4,7 +4,8 @@ A page is read as blocks of words with the tags around them. Words score
 positive and tags negative, by how often words and tags of their kind stand
 inside the article on pages that mark theirs with ``article`` or ``main``. The
 contiguous region with the highest sum is the main text, found by one scan;
-blocks in it that belong to menus, adverts and the like are left out.
+blocks in it that belong to menus, adverts and the like are left out. Names
+such as "comments" or "header" only lower the score of what they are given to.
 """
 
 from __future__ import annotations
@@ -28,14 +29,19 @@ HIDDEN = frozenset("script style template noscript textarea select svg iframe ob
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike
 strong sub sup time tt u var wbr""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold the page or its main text, whatever they are called.
+MAIN_TAGS = frozenset("html body main article".split())
 #: Elements, and parts of class names and ids, that hold something else than the main text on most sites.
+#: Names such as "has-sidebar" tell what stands beside an element, not what it is.
 ASIDE_TAGS = frozenset("nav footer aside form button dialog menu".split())
-ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|login|menu|nav\w*|
+ASIDE_NAMES = re.compile(r"""(?:^|[\s_-])(?<!has[_-])(?<!with[_-])(?<!no[_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|login|menu|nav\w*|
 newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])""",
                          re.I | re.X)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Words that speak for or against a kind before any page is seen.
 PRIOR = 20
+#: What the name of an aside takes from the score of each word, besides what was learnt about it.
+NAME_COST = 1.0
 
 
 class Block(NamedTuple):
@@ -48,17 +54,34 @@ class Block(NamedTuple):
 
 
 def _part(tag: str, attributes: str, inside: bool) -> str:
-    """A name for elements that set a part of the page apart, or an empty string."""
+    """A name for elements that set a part of the page apart, or an empty string.
+
+    It starts with "-" for asides, with "~" for what is only called like one, and with "+" for others.
+    """
+    if tag in MAIN_TAGS:
+        return ""
     names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    if tag in ASIDE_TAGS or (tag == "header" and not inside) or ASIDE_NAMES.search(names):
+    if tag in ASIDE_TAGS or (tag == "header" and not inside):
         return f"-{tag}.{names}"[:80]
-    return f"+{tag}.{names}"[:80] if names and tag not in INLINE and tag not in ("article", "main", "body", "html") else ""
+    called = ASIDE_NAMES.search(names)
+    if called:
+        return f"~{called[1]}"
+    return f"+{tag}.{names}"[:80] if names and tag not in INLINE else ""
+
+
+def _inner_part(outer: str, own: str) -> str:
+    """The part that an element's text is in: asides hold all within them, and what is called like one all but asides."""
+    if outer.startswith("-") or (outer.startswith("~") and not own.startswith("-")):
+        return outer
+    return own or outer
 
 
 def blocks_of(html: str) -> list[Block]:
     """The page's blocks of text in order; tags may be left open or cross."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    # Comments can be articles too: one in a part called like an aside has mark 1, and counts if no other has mark 2.
+    stack: list[tuple[str, str, int]] = [("", "", 0)]
+    marks: list[int] = []
     text: list[str] = []
     tags: list[str] = []
     kind, at = "", 0
@@ -69,7 +92,8 @@ def blocks_of(html: str) -> list[Block]:
         text.clear()
         if words:
             _, part, marked = stack[-1]
-            blocks.append(Block(words, kind, part, tags, marked and not part.startswith("-")))
+            blocks.append(Block(words, kind, part, tags, False))
+            marks.append(0 if part.startswith("-") else marked)
             tags = []
 
     while at < len(html):
@@ -101,10 +125,12 @@ def blocks_of(html: str) -> list[Block]:
             kind = tag
             if tag not in VOID and tag not in ("p", "li", "tr", "td", "th", "dt", "dd", "option"):
                 _, part, marked = stack[-1]
-                own = _part(tag, found[3], marked)
-                stack.append((tag, part if part.startswith("-") else own or part, marked or tag in ("article", "main")))
+                own = _part(tag, found[3], marked > 0)
+                mark = (1 if part.startswith("~") else 2) if tag in ("article", "main") else 0
+                stack.append((tag, _inner_part(part, own), marked or mark))
     close()
-    return blocks
+    top = max(marks, default=0)
+    return [b._replace(marked=mark == top > 0) for b, mark in zip(blocks, marks)]
 
 
 def _size(block: Block) -> int:
@@ -127,13 +153,14 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     """The main text of a page, blocks joined by line breaks."""
     blocks = blocks_of(html)
     words = np.array([weights.get(f"word {b.kind}", 0.5) + weights.get(f"part {b.part}", -4.0 if b.part.startswith("-") else 0.0)
-                      for b in blocks])
+                      - NAME_COST * b.part.startswith("~") for b in blocks])
     tags = np.array([sum(min(-0.01, weights.get(f"tag {t}", -0.1)) for t in b.tags) for b in blocks])
     scores = words * np.array([_size(b) for b in blocks]) + tags
     # What is left out anyway, such as an advert within an article, hardly parts what stands around it.
-    scores = np.where([b.part.startswith("-") for b in blocks], np.maximum(scores, -1.0), scores)
+    out = [b.part.startswith("-") or (b.part.startswith("~") and word <= 0) for b, word in zip(blocks, words.tolist())]
+    scores = np.where(out, np.maximum(scores, -1.0), scores)
     start, end = best_region(scores)
-    return "\n".join(b.text for b in blocks[start:end] if not b.part.startswith("-"))
+    return "\n".join(b.text for b, left_out in zip(blocks[start:end], out[start:end]) if not left_out)
 
 
 def train_page_weights(pages: DataFrame, max_pages: int = 5000, max_kinds: int = 20_000,
@@ -161,7 +188,7 @@ def train_page_weights(pages: DataFrame, max_pages: int = 5000, max_kinds: int =
               .orderBy(F.desc("n"), "name").limit(max_kinds).collect())
     weights = {}
     for name, inside, n in counts:
-        outside = n - inside + PRIOR * (name.startswith("part -")) + 1
+        outside = n - inside + PRIOR * name.startswith(("part -", "part ~")) + 1
         weights[name] = float(np.clip(np.log((inside + 1) / outside), -4, 4))
         if name.startswith("part "):
             weights[name] = min(0.0, weights[name])
