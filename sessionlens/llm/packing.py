@@ -30,13 +30,14 @@ class WordTokens:
     """Token ids of texts, encoding each distinct word once.
 
     It serves tokenizers that split at white space and drop it, so that the
-    ids of a text are those of its words in order.
+    ids of a text are those of its words in order. Texts with an added token,
+    such as an end mark, are encoded whole, as it may start or end within a word.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def word_ids(self, words: list[str]) -> list[bytes]:
@@ -52,21 +53,33 @@ class WordTokens:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, ``end_id`` after each, and the offset of each text's ids."""
+        texts = pc.fill_null(texts, "")
+        lower = pc.ascii_lower(texts)
+        with_added = np.zeros(len(texts), dtype=bool)
+        for token in self.added:
+            with_added |= pc.match_substring(lower, token).to_numpy(zero_copy_only=False)
+        rows = np.flatnonzero(with_added)
+        whole = [array("I", self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids).tobytes() for i in rows.tolist()]
+        if whole:
+            lower = pc.if_else(pa.array(with_added), "", lower)
         # A mark after a letter or digit starts a token anyway; apart, words repeat more often.
-        apart = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), r"([\pL\pN])([.,])", r"\1 \2")
+        apart = pc.replace_substring_regex(lower, r"([\pL\pN])([.,])", r"\1 \2")
         words = pc.ascii_split_whitespace(apart)
         coded = words.flatten().dictionary_encode()
         each = self.word_ids(coded.dictionary.to_pylist())
+        first_whole = len(each)
+        each += whole
         lengths = np.array([len(x) // 4 for x in each] + [1], dtype=np.int64)
         begins = np.cumsum(lengths) - lengths
         pool = np.frombuffer(b"".join(each) + array("I", [end_id]).tobytes(), np.uint32)
         bounds = words.offsets.to_numpy().astype(np.int64)
         bounds -= bounds[0]
-        order = np.insert(coded.indices.to_numpy().astype(np.int64), bounds[1:], len(each))
+        order = np.insert(coded.indices.to_numpy().astype(np.int64), np.concatenate([bounds[1:][rows], bounds[1:]]),
+                          np.concatenate([first_whole + np.arange(len(rows)), np.full(len(texts), len(each))]))
         sizes = lengths[order]
         tops = np.cumsum(sizes)
         ids = pool[np.arange(tops[-1]) - np.repeat(tops - sizes - begins[order], sizes)]
-        ends = tops[bounds[1:] + np.arange(len(texts))]
+        ends = tops[bounds[1:] + np.arange(len(texts)) + np.cumsum(with_added)]
         return ids, np.concatenate([[0], ends])
 
 
