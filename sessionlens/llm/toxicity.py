@@ -40,19 +40,23 @@ def maximal_segments(scores: np.ndarray) -> list[Passage]:
 
     Each candidate keeps the sums before and after it. A new one joins the
     nearest earlier candidate that starts lower, if that one ends lower as well.
+    Each also keeps where that candidate is, so none is passed over twice.
     """
     sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         first, before, after = i, sums[i], sums[i + 1]
+        j = len(found) - 1
         while True:
-            j = next((j for j in range(len(found) - 1, -1, -1) if found[j][2] < before), None)
-            if j is None or found[j][3] >= after:
-                found.append((first, i, before, after))
+            while j >= 0 and found[j][2] >= before:
+                j = found[j][4]
+            if j < 0 or found[j][3] >= after:
+                found.append((first, i, before, after, j))
                 break
-            first, before = found[j][0], found[j][2]
+            first, _, before, _, lower = found[j]
             del found[j:]
-    return [Passage(a, b, float(after - before)) for a, b, before, after in found]
+            j = lower
+    return [Passage(a, b, float(after - before)) for a, b, before, after, _ in found]
 
 
 def stems_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
