@@ -3,11 +3,14 @@ Parquet scan of stored tables, and line parsing happens once per job."""
 
 import contextlib
 import io
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from sessionlens import jobs
 from sessionlens.operators import findings, usage
+from sessionlens.plans import report
 from sessionlens.plans.tables import LineInputs, Tables
 from sessionlens.plans.warehouse import Warehouse
 
@@ -75,3 +78,11 @@ def test_tables_are_built_once_until_a_file_changes(spark, sf001, tmp_folder):
     assert jobs.prompt_patterns(spark, tmp_folder).inputFiles() == first
     os.utime(f"{tmp_folder}/history_lines.parquet", (1, 1))
     assert jobs.prompt_patterns(spark, tmp_folder).inputFiles() != first
+
+
+def test_report_sections_are_written_by_many_tasks(spark, tmp_folder, monkeypatch):
+    rows = spark.range(100).repartition(4)
+    monkeypatch.setattr(report, "sections", lambda *args: {"findings": rows})
+    written = report.write_report(SimpleNamespace(sessions=rows), None, 7, tmp_folder).collect()
+    assert [(r["section"], r["rows"]) for r in written] == [("findings", 100)]
+    assert len(list(Path(tmp_folder, "findings").glob("part-*"))) == 4
