@@ -1,7 +1,8 @@
 """The operators applied to the tables of a folder.
 
 Each job takes the session and a folder with ``documents.parquet``,
-``labels.parquet`` and ``pages.parquet``, and reads whole tables.
+``labels.parquet``, ``pages.parquet``, ``embeddings.parquet`` and
+``benchmark.parquet``, and reads whole tables.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from .mixing import mix_sources
 from .near import near_duplicates
 from .packing import pack
 from .quality import quality_score, train_quality
+from .ranked_search import ranked_documents
 from .secret_scan import find_secrets
 from .sharding import shard_documents
 from .toxicity import toxic_passages, train_toxicity
+from .vectors import near_vectors
 from .web_pages import extract_main_text, train_page_weights
 
 #: Scores from which a document counts as good, and as toxic.
@@ -101,3 +104,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with equal texts but for white space."""
     return exact_duplicates(read(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings that point in nearly the same direction, directly or over others."""
+    return near_vectors(read(spark, folder, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -20,22 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..plans.checkpoints import cut_lineage
+from ..plans.checkpoints import cut_lineage, temporary_states
 from .batches import mix, shingles_of, slices, texts_of
 from .joins import broadcast_if_small
 
-#: Positions of a signature, all of which go into the sketch as one bit each.
-POSITIONS = 64
-#: Chunks that give keys, and the positions of each. Signatures that differ in fewer than twice as many
+#: Chunks of a signature, and the positions of each. Signatures that differ in fewer than twice as many
 #: positions as there are chunks share a key for certain.
 CHUNKS, CHUNK = 8, 5
-#: Sketch bits that may differ between candidates. Sets with a similarity of 0.8 differ in 6.4 on average,
-#: and in more than this about once in 50,000 pairs.
-MAX_SKETCH_DISTANCE = 18
 #: Nodes of a bucket up to which they are paired; larger buckets are searched in packs.
 MAX_PAIRED = 100
 #: Shingles that a pack of sets holds on average at most.
@@ -43,13 +38,13 @@ PACK_SHINGLES = 200_000
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of ``POSITIONS`` minimum hashes for each of the non-empty ``sets``."""
+    """A row of minimum hashes, one per position, for each of the non-empty ``sets``."""
     random = np.random.default_rng(3)
-    flips, factors = random.integers(0, 2**32, (2, POSITIONS), dtype=np.uint32)
+    flips, factors = random.integers(0, 2**32, (2, CHUNKS * CHUNK), dtype=np.uint32)
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum([0, *map(len, sets[:-1])])
     return np.stack([np.minimum.reduceat((values ^ flips[k]) * (factors[k] | np.uint32(1)), starts)
-                     for k in range(POSITIONS)], axis=1)
+                     for k in range(CHUNKS * CHUNK)], axis=1)
 
 
 def chunk_keys(signature: np.ndarray) -> np.ndarray:
@@ -65,7 +60,7 @@ def chunk_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: ``n_shingles``, the ``node`` (hash of its set), ``keys`` and ``sketch``; null without words."""
+    """Per row: ``n_shingles``, the ``node`` (hash of its set) and ``keys``; null without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (s for b in batches for s in slices(b, "text")):
@@ -74,19 +69,18 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
             place = np.full(len(sets), -1)
             place[full] = np.arange(len(full))
             at = pa.array(place, mask=place < 0)
-            signature = signatures([sets[i] for i in full]) if len(full) else np.zeros((0, POSITIONS), np.uint32)
+            signature = signatures([sets[i] for i in full]) if len(full) else np.zeros((0, CHUNKS * CHUNK), np.uint32)
             keys = chunk_keys(signature)
             lists = pa.ListArray.from_arrays(np.arange(len(full) + 1, dtype=np.int32) * keys.shape[1], keys.ravel())
-            bits = np.packbits((signature >> np.uint32(20) & np.uint32(1)).astype(bool), axis=1).view(np.int64).ravel()
             nodes = np.array([int(mix(np.bitwise_xor.reduce(mix(s + np.uint64(len(s)))) + s.sum(keepdims=True))[0])
                               for s in (sets[i] for i in full)], dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), part.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(nodes).take(at), lists.take(at), pa.array(bits).take(at)],
-                names=["id", "text_hash", "n_shingles", "node", "keys", "sketch"])
+                 pa.array(nodes).take(at), lists.take(at)],
+                names=["id", "text_hash", "n_shingles", "node", "keys"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {id_type}, text_hash long, n_shingles long, node long, keys array<long>, sketch long")
+    return docs.mapInArrow(sign, f"id {id_type}, text_hash long, n_shingles long, node long, keys array<long>")
 
 
 def _sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -113,10 +107,6 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                        .select("a", "b", "common", (F.size("of_a") + F.size("of_b") - F.col("common")).alias("all")))
 
 
-def _near(sketch: str, other: str) -> Column:
-    return F.bit_count(F.col(sketch).bitwiseXOR(F.col(other))) <= MAX_SKETCH_DISTANCE
-
-
 def _across(groups: DataFrame, sets: DataFrame) -> DataFrame:
     """``groups`` (``hub``, ``node``, ``component``, ``of_hub``) with their sets, in packs of bounded size by ``hub`` and ``block``."""
     sizes = groups.join(sets.select("node", F.size("shingles").alias("size")), "node")
@@ -159,14 +149,13 @@ def _search(packs: DataFrame, similarity: float) -> DataFrame:
 def _links(texts: DataFrame, nodes: DataFrame, width: int, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) that connect all nodes whose sets are similar enough, directly or over others."""
     alike = F.col("common") * 100 >= F.col("all") * round(similarity * 100)
-    members = nodes.select("node", "sketch", F.explode("keys").alias("key"))
+    members = nodes.select("node", F.explode("keys").alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = cut_lineage(members.join(sizes, "key"))
     # The node that shares most keys is nearest to the middle of its group, and most others link to it.
     weight = shared.groupBy("node").agg(F.sum("n").alias("weight"))
     shared = shared.join(weight, "node")
-    hubs = shared.groupBy("key").agg(F.max(F.struct("weight", "node", "sketch")).alias("hub")).select(
-        "key", F.col("hub.node").alias("hub"), F.col("hub.sketch").alias("hub_sketch"))
+    hubs = shared.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub")).select("key", F.col("hub.node").alias("hub"))
     shared = cut_lineage(shared.drop("weight").join(hubs, "key"))
     hashes = nodes.select("node", "text_hash")
 
@@ -175,7 +164,7 @@ def _links(texts: DataFrame, nodes: DataFrame, width: int, similarity: float) ->
         ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         return _compared(pairs, _sets(texts, hashes.join(ends, "node"), width)).where(alike).select("a", "b")
 
-    links = compared(shared.where(F.col("node") != F.col("hub")).where(_near("sketch", "hub_sketch"))
+    links = compared(shared.where(F.col("node") != F.col("hub"))
                      .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
 
     # What is left are buckets whose nodes are in several components.
@@ -184,11 +173,11 @@ def _links(texts: DataFrame, nodes: DataFrame, width: int, similarity: float) ->
     parts = (shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
              .join(of_hub, "hub", "left").withColumn("of_hub", F.col("component") == F.coalesce("hub_component", "hub")))
     mixed = parts.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    parts = cut_lineage(parts.join(mixed.select("key"), "key").select("key", "n", "hub", "node", "component", "of_hub", "sketch"))
-    small = parts.where(F.col("n") <= MAX_PAIRED).select("key", "node", "component", "sketch")
+    parts = cut_lineage(parts.join(mixed.select("key"), "key").select("key", "n", "hub", "node", "component", "of_hub"))
+    small = parts.where(F.col("n") <= MAX_PAIRED).select("key", "node", "component")
     one, two = (small.toDF("key", *[f"{c}_{k}" for c in small.columns[1:]]) for k in "ab")
     pairs = (one.join(two, (one["key"] == two["key"]) & (F.col("component_a") != F.col("component_b"))
-                      & (F.col("node_a") < F.col("node_b")) & _near("sketch_a", "sketch_b"))
+                      & (F.col("node_a") < F.col("node_b")))
              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     groups = cut_lineage(parts.where(F.col("n") > MAX_PAIRED).select("hub", "node", "component", "of_hub").distinct())
     sets = _sets(texts, hashes.join(groups.select("node").distinct(), "node"), width)
@@ -210,11 +199,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text"))
-    signed = cut_lineage(_signed(texts, width))
-    nodes = cut_lineage(signed.where(F.col("node").isNotNull()).dropDuplicates(["node"]).drop("id"))
-    found = connected_components(_links(texts.drop("id"), nodes, width, similarity))
-    rows = signed.select("id", "n_shingles", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rows = cut_lineage(rows.drop("node"))
+    with temporary_states(docs.sparkSession) as keep:
+        signed = cut_lineage(_signed(texts, width))
+        nodes = cut_lineage(signed.where(F.col("node").isNotNull()).dropDuplicates(["node"]).drop("id"))
+        found = connected_components(_links(texts.drop("id"), nodes, width, similarity))
+        rows = signed.select("id", "n_shingles", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        rows = keep(rows.drop("node"))
     firsts = rows.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("id").alias("component_id"))
     full = rows.where(F.col("component").isNotNull()).join(firsts, "component")
     empty = rows.where(F.col("component").isNull()).withColumn("component_id", F.col("id"))
