@@ -46,11 +46,13 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
 def _centres(nodes: DataFrame, size: int, cell_size: int) -> np.ndarray:
     """Centres of cells for the vectors with ``size`` components, fitted on a bounded sample."""
     own = nodes.where(F.size("vector") == size)
-    cells = min(max(own.count() // cell_size, 1), MAX_CELLS)
+    count = own.count()
+    cells = min(max(count // cell_size, 1), MAX_CELLS)
     if cells == 1:
         return np.eye(1, size)
     longest = F.array_max(F.transform("vector", F.abs))
-    sample = (own.orderBy(F.xxhash64("node"), "node").limit(cells * SAMPLE_PER_CELL)
+    share = cells * SAMPLE_PER_CELL / count
+    sample = (own.where(F.pmod(F.xxhash64("node"), F.lit(1 << 40)) < int(share * (1 << 40)))
               .select(array_to_vector(F.transform("vector", lambda x: x / longest)).alias("features")))
     model = KMeans(k=cells, distanceMeasure="cosine", seed=5, maxIter=5, initMode="random").fit(sample)
     centres = np.array(model.clusterCenters())
