@@ -22,7 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import accounts, approx, browse, findings, health, recommend, scores, sequences, threads, trends, usage
+from .functions.expressions import root_of
+from .operators import accounts, approx, browse, findings, health, outcomes, recommend, scores, sequences, threads, trends, usage
 from .operators import tables as build
 from .plans import report as report_plan
 from .plans.anonymize import export_anonymized
@@ -104,6 +105,18 @@ def ingest_logs(spark: SparkSession, folder: str) -> DataFrame:
     return wh.ingest(LineInputs.captured(spark, folder), reset=True)
 
 
+def erase_developer(spark: SparkSession, folder: str, roots: list[str] | None = None) -> DataFrame:
+    """Ingest every root into a new warehouse and erase ``roots`` from it, by default
+    the first root with a session transcript; counts what went from each table."""
+    inputs = LineInputs.captured(spark, folder)
+    wh = Warehouse(spark, scratch(spark, "warehouse"))
+    wh.ingest(inputs, reset=True)
+    if roots is None:
+        first = inputs.session_lines.agg(F.min(root_of(F.col("file_path")))).first()[0]
+        roots = [] if first is None else [first]
+    return wh.erase(inputs, roots)
+
+
 def ingest_large_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Totals-only session rows for transcripts over 20,000,000 bytes."""
     inputs = LineInputs.captured(spark, folder)
@@ -120,6 +133,12 @@ def select_log_files(spark: SparkSession, folder: str, since_days: float | None
     return _select(listing, since_days, project, now)
 
 
+def prompt_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The session of each typed prompt and the work it set off."""
+    inputs = LineInputs.captured(spark, folder)
+    return outcomes.prompt_outcomes(inputs.history_lines, inputs.session_lines)
+
+
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The skipped lines with their reason and text, stored as a side table."""
     i = LineInputs.captured(spark, folder)

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import (file_stem, parent_dir, parse_whole_json, project_name, root_of, strip_ws,
-                                     wall_clock)
+from ..functions.expressions import (file_stem, parent_dir, parse_whole_json, root_of, strip_ws, wall_clock)
 
 MAX_LINE_CHARS = 1_000_000
 
@@ -86,6 +85,18 @@ def _content_parts(content_arr: Column, content: Column) -> Column:
     return F.when(content_arr.isNotNull(), F.substring(joined, 1, 2000)).otherwise(F.coalesce(as_string, F.lit("")))
 
 
+def _typed_text(content_arr: Column, content: Column) -> Column:
+    """What a person typed: a string body or the text blocks joined by
+    newlines, without outer white space. Null for blank text and for messages
+    that carry tool results."""
+    of_type = F.transform(content_arr, lambda b: _s(b, "$.type"))
+    texts = F.transform(F.filter(content_arr, lambda b: _s(b, "$.type") == "text"), lambda b: F.coalesce(_s(b, "$.text"), F.lit("")))
+    as_string = F.when(F.schema_of_variant(content) == "STRING", _s(content, "$"))
+    typed = F.when(content_arr.isNull(), as_string).when(~F.coalesce(F.array_contains(of_type, "tool_result"), F.lit(False)),
+                                                         F.array_join(texts, "\n"))
+    return F.nullif(strip_ws(typed), F.lit(""))
+
+
 def _tool_uses(content_arr: Column) -> Column:
     """``tool_use`` blocks with their position, id, name, summary and path."""
     def use(b: Column, i: Column) -> Column:
@@ -156,7 +167,12 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores * 2, "file_path", "line_no")
 
 
-def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS) -> DataFrame:
+def text_key(text: Column) -> Column:
+    """A short key that is equal for equal texts."""
+    return F.md5(text.cast("binary"))
+
+
+def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS, typed: bool = False) -> DataFrame:
     """One record per delivered transcript line (copies included; see
     :func:`once`), with the fields the tables need.
 
@@ -165,7 +181,8 @@ def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS) ->
     skip reason), fields of the record envelope, ``msg_kind`` (``object``,
     ``absent`` or ``other``), token counts (null as 0), ``text``, the
     ``uses`` and ``results`` block arrays, ``n_tool_use`` (in any role), and
-    for oversized lines ``big_ts`` and ``big_summary``.
+    for oversized lines ``big_ts`` and ``big_summary``. With ``typed`` also
+    ``typed_key``, the :func:`text_key` of what a person typed.
     """
     staged = stage_lines(spread(lines.select("file_path", "line_no", "shipped_at", "line")), max_chars)
 
@@ -221,7 +238,7 @@ def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS) ->
         _content_parts(blocks, body).alias("text"),
         _tool_uses(blocks).alias("uses"),
         _tool_results(blocks).alias("results"),
-        "big_ts", "big_summary",
+        "big_ts", "big_summary", *([text_key(_typed_text(blocks, body)).alias("typed_key")] if typed else []),
     )
     return records.withColumn("n_tool_use", F.coalesce(F.size("uses"), F.lit(0)).cast("long"))
 
@@ -246,7 +263,3 @@ def message_rows(records: DataFrame) -> Column:
     return ((F.col("status") == "ok")
             & ~F.coalesce(F.col("rec_type"), F.lit("")).isin("summary", "progress")
             & F.col("msg_kind").isin("object", "absent"))
-
-
-def add_project_name(df: DataFrame) -> DataFrame:
-    return df.withColumn("project_name", project_name(F.col("project_path")))

@@ -38,9 +38,9 @@ def context_totals(messages: DataFrame, file_access: DataFrame, as_of, days: int
 
 def context_formula(cache_reads: Column, input_tokens: Column, reads: Column, repeats: Column) -> Column:
     total = cache_reads + input_tokens
-    cache = F.when(total == 0, F.lit(100.0)).otherwise(100 * cache_reads / total)
+    cache = F.when(total == 0, F.lit(100.0)).otherwise(cache_reads / total * 100)
     n = F.when(reads == 0, F.lit(1.0)).otherwise(reads)
-    rep = 100 * repeats / n
+    rep = repeats / n * 100
     return F.least(F.lit(100), truncate_int(cache * 0.6 + F.greatest(F.lit(0.0), 100 - rep * 5) * 0.4))
 
 

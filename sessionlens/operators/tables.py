@@ -285,7 +285,7 @@ def match_subagent_types(subagents: DataFrame, tool_calls: DataFrame, tolerance_
     A call matches when its time differs from the subagent's start by strictly
     less than ``tolerance_s``; the nearest wins, then the earlier call, then
     the smaller id. The type is the text before the first ``:`` of the call's
-    summary, null when empty. Time is cut into buckets of ``tolerance_s`` and
+    summary; calls without one take no part. Time is cut into buckets of ``tolerance_s`` and
     each subagent probes its own and the two neighbouring buckets, so the join
     is an equi-join on ``(session_id, bucket)`` and never pairs a subagent with
     all calls of a long session.
@@ -298,6 +298,7 @@ def match_subagent_types(subagents: DataFrame, tool_calls: DataFrame, tolerance_
                      F.col("tool_use_id").alias("call_id"),
                      F.nullif(F.when(F.instr(summary, ":") > 0, F.substring_index(summary, ":", 1)), F.lit(""))
                      .alias("call_type"))
+             .where("call_type is not null")
              .withColumn("bucket", F.floor(F.col("call_us") / width)))
     subs = (subagents.filter(F.col("started_at").isNotNull())
             .select("agent_id", "session_id", epoch_micros(F.col("started_at")).alias("start_us"))
@@ -343,12 +344,12 @@ def build_file_access(tool_calls: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- prompts
 
-def build_prompts(history_lines: DataFrame) -> DataFrame:
-    """One row per ``(root, uuid)`` of the prompt histories.
+def typed_prompts(history_lines: DataFrame) -> DataFrame:
+    """Prompts with their full text: ``root``, ``uuid``, ``full_text``, ``timestamp``, ``project_path``.
 
     ``uuid`` is ``prompt-<timestamp as written>`` (``prompt-None`` without
-    one); the earliest line wins. Word count and label use the full text; the
-    stored text is cut to 2000. A zero or missing timestamp is null.
+    one); the earliest line of a ``(root, uuid)`` wins. A zero or missing
+    timestamp is null.
     """
     staged = stage_lines(spread(history_lines.select("file_path", "line_no", "shipped_at", "line")), None)
     staged = staged.filter(F.col("_reason").isNull())
@@ -370,8 +371,15 @@ def build_prompts(history_lines: DataFrame) -> DataFrame:
     # earliest line of a (root, uuid) wins.
     cols = ["full_text", "timestamp", "project_path"]
     first = F.min_by(F.struct(*cols), F.struct("line_no", "file_path")).alias("p")
-    p = rows.groupBy("root", "uuid").agg(first).select("root", "uuid", "p.*")
-    return p.select(
+    return rows.groupBy("root", "uuid").agg(first).select("root", "uuid", "p.*")
+
+
+def build_prompts(history_lines: DataFrame) -> DataFrame:
+    """One row per ``(root, uuid)`` of the prompt histories (see :func:`typed_prompts`).
+
+    Word count and label use the full text; the stored text is cut to 2000.
+    """
+    return typed_prompts(history_lines).select(
         "root", "uuid",
         F.lit(None).cast("string").alias("session_id"),
         F.substring("full_text", 1, 2000).alias("text"),
@@ -457,14 +465,9 @@ def bad_line_report(session_lines: DataFrame, subagent_lines: DataFrame, history
     return quarantine(session_lines, subagent_lines, history_lines, max_chars).drop("line")
 
 
-def parse_subagent_lines(lines: DataFrame) -> DataFrame:
-    """Subagent transcripts parse exactly like session transcripts."""
-    return parse_transcript_lines(lines)
-
-
 __all__ = [
     "build_messages", "build_tool_calls", "build_sessions", "build_sessions_lite", "build_subagents",
     "build_file_access", "build_prompts", "build_daily_stats", "bad_line_report", "quarantine",
     "match_subagent_types", "tool_uses", "last_results", "session_models", "parse_transcript_lines",
-    "parse_subagent_lines",
+    "typed_prompts",
 ]

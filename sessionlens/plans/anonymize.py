@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import TABLE_NAMES, Tables
@@ -18,20 +18,26 @@ IDENTIFYING = ["root", "session_id", "uuid", "parent_uuid", "message_uuid", "too
                "project_path", "project_name", "cwd"]
 
 
-def pseudonym(value: Column, secret: bytes) -> Column:
-    """HMAC-SHA256 of a text as hexadecimal digits; null and '' stay."""
+def key_table(spark: SparkSession, secret: bytes) -> DataFrame:
+    """One row with the column ``secret_key``. Plans are shown and logged, so the key is read as data, never written into one."""
     if not 16 <= len(secret) <= 64:
         raise ValueError("the secret must have 16 to 64 bytes")
-    inner, outer = (F.lit(bytearray(b ^ pad for b in secret.ljust(64, b"\0"))) for pad in (0x36, 0x5C))
-    digest = F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, value.cast("binary")), 256))), 256)
+    pads = [bytearray(b ^ pad for b in secret.ljust(64, b"\0")) for pad in (0x36, 0x5C)]
+    return spark.createDataFrame([(pads,)], "secret_key struct<inner: binary, outer: binary>")
+
+
+def pseudonym(value: Column, key: Column) -> Column:
+    """HMAC-SHA256 of a text as hexadecimal digits; null and '' stay."""
+    digest = F.sha2(F.concat(key["outer"], F.unhex(F.sha2(F.concat(key["inner"], value.cast("binary")), 256))), 256)
     return F.when(value == "", value).otherwise(digest)
 
 
 def anonymized(table: DataFrame, secret: bytes) -> DataFrame:
     """``table`` with pseudonyms for identifying columns and null for free text."""
-    return table.withColumns(
+    keyed = table.crossJoin(F.broadcast(key_table(table.sparkSession, secret)))
+    return keyed.withColumns(
         {c: F.lit(None).cast("string") for c in FREE_TEXT if c in table.columns}
-        | {c: pseudonym(F.col(c), secret) for c in IDENTIFYING if c in table.columns})
+        | {c: pseudonym(F.col(c), F.col("secret_key")) for c in IDENTIFYING if c in table.columns}).drop("secret_key")
 
 
 def _texts(table: DataFrame) -> list[str]:

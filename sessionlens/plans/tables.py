@@ -7,11 +7,11 @@ only planned when first used, and transcripts are parsed once per bundle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import root_of
@@ -45,6 +45,10 @@ class LineInputs:
         return cls(src.sessions(spark), src.subagents(spark), src.history(spark), src.stats(spark),
                    src.listing(spark))
 
+    def where(self, condition: Column) -> "LineInputs":
+        """The inputs' rows whose ``file_path`` meets ``condition``."""
+        return LineInputs(*(getattr(self, f.name).where(condition) for f in fields(self)))
+
 
 @dataclass
 class Tables:

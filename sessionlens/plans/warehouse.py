@@ -11,14 +11,19 @@ A run writes every changed table to a new version folder and publishes the
 new ``meta`` version last, so readers see either the old or the new set of
 tables, never a mix, and a stopped run leaves the published tables untouched.
 Re-running is safe: unpublished versions are simply never read.
+
+Erasing a developer also deletes the versions that still hold their rows. The
+``meta`` version that takes those out of use lists them as ``to_delete``, so a
+stopped deletion is finished by the next run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
-import re
 import uuid as _uuid
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -26,9 +31,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.expressions import file_stem, root_of
 from ..operators import tables as build
 from ..operators.records import spread
 from ..sources.selection import count_skipped_by_age, select_log_files
+from .checkpoints import cut_lineage, temporary_states
 from .tables import TABLE_NAMES, LineInputs, Tables
 
 SCHEMA_VERSION = "1"
@@ -51,6 +58,10 @@ def merge_keep_last(existing: DataFrame, incoming: DataFrame, keys: list[str]) -
     return existing.join(new, same, "left_anti").unionByName(incoming)
 
 
+def _run_id(now: dt.datetime) -> str:
+    return now.strftime("%Y%m%d%H%M%S%f") + "-" + _uuid.uuid4().hex[:8]
+
+
 class Warehouse:
     """A warehouse folder. ``location`` may be any path Spark can write."""
 
@@ -58,6 +69,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self._meta: dict[str, str] | None = None
+        self._written: set[str] = set()
 
     # ------------------------------------------------------------------ storage
 
@@ -98,12 +110,15 @@ class Warehouse:
 
     def _write(self, name: str, df: DataFrame, version: str) -> None:
         target = self._version_path(name, version)
+        self._written.add(target)
         df.select(*schemas.columns(schemas.TABLES[name])).write.mode("errorifexists").parquet(target)
 
-    def _publish(self, versions: dict[str, str], run: str, now: dt.datetime) -> None:
+    def _publish(self, versions: dict[str, str], run: str, now: dt.datetime, to_delete: list[str] | None = None) -> None:
         current = self.meta()
         rows = dict(current)
         rows.update({f"current_{n}": v for n, v in versions.items()})
+        if to_delete is not None:
+            rows["to_delete"] = json.dumps(to_delete)
         rows["schema_version"] = SCHEMA_VERSION
         rows["last_ingest"] = now.isoformat(sep=" ")
         df = self.spark.createDataFrame(sorted(rows.items()), "key string, value string")
@@ -114,7 +129,7 @@ class Warehouse:
         """Store one table as a new version, publish it, and return the
         stored table."""
         now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        run = now.strftime("%Y%m%d%H%M%S%f") + "-" + _uuid.uuid4().hex[:8]
+        run = _run_id(now)
         self._write(name, df, run)
         self._publish({name: run}, run, now)
         return self.table(name)
@@ -134,7 +149,7 @@ class Warehouse:
         Returns one row of run counts.
         """
         now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        run = now.strftime("%Y%m%d%H%M%S%f") + "-" + _uuid.uuid4().hex[:8]
+        run = _run_id(now)
         files = select_log_files(inputs.log_files, since_days, project, now)
         chosen = files.select("file_path")
         # Spread first: the file filter below may run as a broadcast join at
@@ -179,6 +194,83 @@ class Warehouse:
             df.unpersist()
         return self.spark.createDataFrame([result], schemas.RUN_COUNTS)
 
+    # ------------------------------------------------------------------ erasing
+
+    def erase(self, inputs: LineInputs, roots: list[str]) -> DataFrame:
+        """Erase developers from all tables, as if their files had never been ingested.
+
+        ``inputs`` are the lines the warehouse was built from. Rows of the
+        given ``roots`` go; a message or call that another root's transcript
+        also holds is read from there, so only such transcripts are parsed in
+        full again. Readers see the tables as they were until all are written.
+        Returns rows ``removed`` and ``remaining`` per table.
+
+        Versions that hold erased rows are deleted if this object wrote them.
+        Those of earlier runs are left to whoever manages the storage: they
+        are returned by :meth:`to_delete` until they are gone.
+        """
+        old = {n: self.table(n) for n in TABLE_NAMES}
+        before = {n: df.count() for n, df in old.items()}
+        erased = root_of(F.col("file_path")).isin(roots)
+        theirs = inputs.where(erased)
+        session_of = F.regexp_extract("file_path", r"([^/]*)/subagents/[^/]*$", 1)
+        with temporary_states(self.spark):
+            gone = cut_lineage(theirs.session_lines.select(file_stem(F.col("file_path")).alias("session_id"))
+                               .union(theirs.subagent_lines.select(session_of))
+                               .union(old["sessions"].where(erased).select("session_id")).distinct())
+            held = ([old[n].join(gone, "session_id", "left_semi") for n in ("sessions", "messages", "tool_calls", "subagents")]
+                    + [old[n].where(F.col("root").isin(roots)) for n in ("prompts", "daily_stats")])
+            if not all(df.isEmpty() for df in held):
+                run = _run_id(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+                stale = {self._version_path(n, self.meta()[f"current_{n}"]) for n in TABLE_NAMES} | self._written
+                for name, df in self._without(old, inputs.where(~erased), gone, roots).items():
+                    self._write(name, df, run)
+                self._publish({n: run for n in TABLE_NAMES}, run, dt.datetime.fromisoformat(self.last_ingest()),
+                              sorted(stale.union(self.to_delete())))
+        self._delete_stale()
+        after = {n: self.table(n).count() for n in TABLE_NAMES}
+        return self.spark.createDataFrame([(n, before[n] - after[n], after[n]) for n in TABLE_NAMES],
+                                          "table_name string, removed bigint, remaining bigint")
+
+    def _without(self, old: dict[str, DataFrame], rest: LineInputs, gone: DataFrame, roots: list[str]) -> dict[str, DataFrame]:
+        """The tables without the sessions ``gone`` and the rows of ``roots``."""
+        lost = (old["messages"].join(gone, "session_id", "left_semi").select(F.col("uuid").alias("id"))
+                .union(old["tool_calls"].join(gone, "session_id", "left_semi").select("tool_use_id")))
+        records = build.parse_transcript_lines(rest.session_lines)
+        calls = F.coalesce(F.transform("uses", lambda u: u["tool_use_id"]), F.array().cast("array<string>"))
+        held = records.select("file_path", F.explode(F.array_append(calls, F.col("uuid"))).alias("id"))
+        # Transcripts with copies of what goes; their own rows are built anew.
+        shared = cut_lineage(held.join(lost, "id", "left_semi").select("file_path").union(
+            rest.session_lines.select("file_path", file_stem(F.col("file_path")).alias("session_id"))
+            .join(gone, "session_id", "left_semi").select("file_path")).distinct())
+        fresh = Tables.from_lines(LineInputs(rest.session_lines.join(shared, "file_path", "left_semi"),
+                                             rest.subagent_lines, rest.history_lines, rest.stats_files, rest.log_files))
+        replaced = gone.union(shared.select(file_stem(F.col("file_path")))).distinct()
+        out = {name: merge_keep_first(old[name].join(replaced, "session_id", "left_anti"), fresh.table(name), KEEP_FIRST[name])
+               for name in ("messages", "tool_calls")}
+        calls = out["tool_calls"] = cut_lineage(out["tool_calls"])
+        agents = old["subagents"].join(gone, "session_id", "left_anti").drop("agent_type")
+        out["subagents"] = agents.join(build.match_subagent_types(agents, calls), "agent_id", "left")
+        out["file_access"] = build.build_file_access(calls)
+        out["sessions"] = old["sessions"].where(~root_of(F.col("file_path")).isin(roots))
+        return out | {n: old[n].where(~F.col("root").isin(roots)) for n in ("prompts", "daily_stats")}
+
+    def to_delete(self) -> list[str]:
+        """Folders that hold erased rows and are no longer in use."""
+        return json.loads(self.meta().get("to_delete", "[]"))
+
+    def _delete_stale(self) -> None:
+        """Delete the stale versions that this object wrote, and keep the others on the list."""
+        stale = self.to_delete()
+        for path in self._written.intersection(stale):
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+            self._written.remove(path)
+            stale.remove(path)
+        if stale != self.to_delete():
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            self._publish({}, _run_id(now), dt.datetime.fromisoformat(self.last_ingest()), stale)
+
     def _read_version(self, name: str, version: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(self._version_path(name, version))
 
@@ -263,8 +355,6 @@ _READ_ONLY_PLANS = ("Project", "Filter", "Aggregate", "Sort", "GlobalLimit", "Lo
                     "UnresolvedSubqueryColumnAliases", "UnresolvedTableValuedFunction", "WithCTE",
                     "UnresolvedWith", "Range", "LateralJoin", "View", "InlineCTE", "UnresolvedHaving",
                     "WithWindowDefinition", "ExceptAll", "IntersectAll", "Except All", "Intersect All")
-# Functions that call Java code, and the clause that could spell their names in parts.
-_CALLS_OUT = re.compile(r"\b(reflect|try_reflect|java_method|identifier)\b`?(\s|/\*.*?\*/|--[^\n]*\n)*\(", re.I | re.S)
 
 
 def read_only_sql(spark: SparkSession, text: str) -> DataFrame:
@@ -273,13 +363,16 @@ def read_only_sql(spark: SparkSession, text: str) -> DataFrame:
 
     The text is parsed by the session's own parser and its logical plan is
     inspected before anything runs, since ``spark.sql`` executes commands
-    eagerly.
+    eagerly. A query is only resolved there, and refused if any expression of
+    the resolved plan calls Java methods, however it was written.
     """
     parser = spark._jsparkSession.sessionState().sqlParser()
-    plan = parser.parsePlan(text)
-    if not _is_query(plan) or _CALLS_OUT.search(text):
+    if not _is_query(parser.parsePlan(text)):
         raise PermissionError("only read-only queries are allowed")
-    return spark.sql(text)
+    query = spark.sql(text)
+    if _calls_java(query._jdf.queryExecution().analyzed()):
+        raise PermissionError("queries may not call Java methods")
+    return query
 
 
 def _is_query(plan) -> bool:
@@ -291,3 +384,16 @@ def _is_query(plan) -> bool:
         if not _is_query(children.apply(i)):
             return False
     return True
+
+
+def _each(items) -> Iterator:
+    return (items.apply(i) for i in range(items.size()))
+
+
+def _calls_java(plan) -> bool:
+    """Whether an expression of ``plan``, its inputs or its subqueries is a call of a Java method."""
+    def calls(expression) -> bool:
+        return expression.nodeName() == "CallMethodViaReflection" or any(map(calls, _each(expression.children())))
+
+    return (any(map(calls, _each(plan.expressions()))) or any(map(_calls_java, _each(plan.children())))
+            or any(map(_calls_java, _each(plan.innerChildren()))))

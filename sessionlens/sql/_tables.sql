@@ -237,7 +237,7 @@ w_task_calls AS (
 w_subagents AS MATERIALIZED (
   SELECT s.agent_id, s.session_id,
          (SELECT call_type FROM w_task_calls c
-          WHERE c.session_id = s.session_id
+          WHERE c.session_id = s.session_id AND c.call_type IS NOT NULL
             AND abs(epoch_us(c.timestamp) - epoch_us(s.started_at)) < 5000000
           ORDER BY abs(epoch_us(c.timestamp) - epoch_us(s.started_at)), c.timestamp, c.tool_use_id
           LIMIT 1) AS agent_type,

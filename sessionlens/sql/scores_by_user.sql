@@ -17,9 +17,9 @@ sc AS (
   SELECT roots.root,
     least(100, CAST(trunc(
       CASE WHEN coalesce(m.cr, 0) + coalesce(m.inp, 0) = 0 THEN 100.0
-           ELSE 100.0 * m.cr / (m.cr + m.inp) END * 0.6
-      + greatest(0.0, 100 - (100.0 * coalesce(fr.repeats, 0) / CASE WHEN coalesce(fr.reads, 0) = 0 THEN 1
-                                                                     ELSE fr.reads END) * 5) * 0.4) AS INTEGER))
+           ELSE m.cr / (m.cr + m.inp) * 100 END * 0.6
+      + greatest(0.0, 100 - (coalesce(fr.repeats, 0) / CASE WHEN coalesce(fr.reads, 0) = 0 THEN 1
+                                                                     ELSE fr.reads END * 100) * 5) * 0.4) AS INTEGER))
       AS context,
     greatest(0, least(100, CAST(trunc(100 - (100.0 * coalesce(t.e, 0) / CASE WHEN coalesce(t.n, 0) = 0 THEN 1
                                                                               ELSE t.n END) * 3) AS INTEGER)))

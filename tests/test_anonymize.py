@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from sessionlens.plans.anonymize import FREE_TEXT, IDENTIFYING, export_anonymized, pseudonym
+from sessionlens.plans.anonymize import FREE_TEXT, IDENTIFYING, anonymized, export_anonymized, key_table, pseudonym
 from sessionlens.plans.tables import TABLE_NAMES, Tables
 from sessionlens.schemas import TABLES
 
@@ -15,10 +15,18 @@ SECRET = b"made up for this test"
 
 def test_pseudonyms_are_keyed_hashes(spark):
     df = spark.createDataFrame([("a",), ("Ä b",), ("",), (None,)], "v string")
-    got = [r[0] for r in df.select(pseudonym(F.col("v"), SECRET)).collect()]
+    got = [r[0] for r in df.crossJoin(key_table(spark, SECRET)).select(pseudonym(F.col("v"), F.col("secret_key"))).collect()]
     assert got == [*(hmac.new(SECRET, v.encode(), hashlib.sha256).hexdigest() for v in ("a", "Ä b")), "", None]
 
 
+def test_plans_do_not_show_the_key(spark):
+    df = anonymized(spark.createDataFrame([("a",)], "uuid string"), SECRET)
+    shown = df._jdf.queryExecution().toString().lower()
+    for pad in (0, 0x36, 0x5C):
+        key = bytes(b ^ pad for b in SECRET)
+        assert key.hex() not in shown and key.decode("latin1").lower() not in shown and str(list(key))[1:-1] not in shown
+
+
 def test_copy_keeps_rows_and_joins(spark, tmp_folder):
     ids = ["s1", "s1", "s2", "", None]
     frames = {}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions.expressions import (model_label, project_name, prompt_pattern, wall_clock,
                                                word_count)
+from sessionlens.operators.scores import context_formula
 
 
 def one(spark, expr, values, type_="string"):
@@ -13,6 +14,11 @@ def one(spark, expr, values, type_="string"):
     return [r[0] for r in df.select(expr(F.col("x"))).collect()]
 
 
+def test_context_score_multiplies_last(spark):
+    cache, tokens, one = (F.lit(float(x)) for x in (1, 2, 1))
+    assert spark.range(1).select(context_formula(cache, tokens, one, one)).first()[0] == 19
+
+
 def test_project_names(spark):
     got = one(spark, project_name, ["-home-testuser-apps-dt", "-Users-alice-code-backend-src-core", "myproject",
                                      "", "-home-dev", "-Users-bob", "Users-bob-x", "-home-dev-src-my-app"])

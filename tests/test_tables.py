@@ -155,3 +155,11 @@ def test_subagent_types_come_from_the_nearest_launch(spark):
     found = build.build_subagents(parse_transcript_lines(lines_df(spark, lines)), calls).collect()
     assert {r["agent_id"]: r["agent_type"] for r in found} == {"early": "scout", "late": None, "between": "smith", "untyped": None}
     assert {r["session_id"] for r in found} == {"night-shift"}
+
+
+def test_calls_without_a_type_do_not_type_subagents(spark):
+    at = "timestamp_ntz'2026-11-02 10:00:00'"
+    agents = spark.sql(f"SELECT 'z' agent_id, 's' session_id, {at} started_at")
+    calls = spark.sql(f"""SELECT * FROM VALUES ('s', 'Task', {at}, 'a', ':untyped'), ('s', 'Task', {at} + interval 2 seconds, 'b', 'tester:x'),
+                          ('s', 'Task', {at} + interval 1 seconds, 'c', 'no colon') t(session_id, tool_name, timestamp, tool_use_id, input_summary)""")
+    assert [tuple(r) for r in build.match_subagent_types(agents, calls).collect()] == [("z", "tester")]

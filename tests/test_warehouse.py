@@ -4,8 +4,11 @@ import datetime as dt
 import os
 
 import pytest
+from conftest import lines_df
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from sessionlens.functions.expressions import root_of
 from sessionlens.plans.tables import TABLE_NAMES, LineInputs, Tables
 from sessionlens.plans.warehouse import Warehouse, export_frame, read_only_sql
 
@@ -59,6 +62,54 @@ def test_refresh_equals_full_ingest(spark, odd, tmp_folder):
     assert as_set(wh.table("messages").select("uuid")) == as_set(full.table("messages").select("uuid"))
 
 
+def same_tables(one, other):
+    return [n for n in TABLE_NAMES if as_set(one.table(n)) != as_set(other.table(n))] == []
+
+
+def test_erased_developers_leave_no_trace(spark, odd, tmp_folder):
+    inputs = LineInputs.captured(spark, odd)
+    wh, rest = (Warehouse(spark, os.path.join(tmp_folder, n)) for n in ("all", "rest"))
+    wh.ingest(inputs, reset=True)
+    roots = sorted(r[0] for r in inputs.session_lines.select(root_of(F.col("file_path"))).distinct().collect())[:2]
+    rest.ingest(inputs.where(~root_of(F.col("file_path")).isin(roots)), reset=True)
+    first = wh.erase(inputs, roots).collect()
+    assert same_tables(wh, rest)
+    assert {r["table_name"]: r["remaining"] for r in first} == {n: rest.table(n).count() for n in TABLE_NAMES}
+    assert all(r["removed"] > 0 for r in first)
+    assert all(len(os.listdir(os.path.join(tmp_folder, "all", n))) == 1 for n in TABLE_NAMES) and wh.to_delete() == []
+    again = Warehouse(spark, wh.location).erase(inputs, roots + ["nobody"]).collect()
+    assert [r["removed"] for r in again] == [0] * 7
+
+
+def test_copies_in_other_transcripts_survive_an_erased_developer(spark, tmp_folder):
+    call = {"type": "assistant", "uuid": "u", "timestamp": "2026-11-02T10:00:00Z", "message": {"role": "assistant", "content": [
+        {"type": "tool_use", "id": "t", "name": "Task", "input": {"subagent_type": "tester", "description": "x"}}]}}
+    own = {"type": "user", "uuid": "w", "timestamp": "2026-11-02T11:00:00Z", "message": {"role": "user", "content": "hi"}}
+    agent = {"type": "user", "uuid": "x", "timestamp": "2026-11-02T10:00:01Z", "message": {"role": "user", "content": "test it"}}
+    late = dt.datetime(2026, 11, 21)
+    sessions = lines_df(spark, [("a/projects/p/one.jsonl", 0, call), ("b/projects/p/two.jsonl", 0, own, late),
+                                ("b/projects/p/two.jsonl", 1, call, late), ("c/projects/p/three.jsonl", 0, own, dt.datetime(2026, 11, 22))])
+    agents = lines_df(spark, [("b/projects/p/two/subagents/agent-z.jsonl", 0, agent)])
+    files = sessions.select("file_path").union(agents.select("file_path")).distinct().selectExpr(
+        "file_path", "10L size_bytes", "timestamp_ntz'2026-11-22' modified_at")
+    inputs = LineInputs(sessions, agents, lines_df(spark, [("a/history.jsonl", 0, {"display": "x", "timestamp": 1})]),
+                        spark.createDataFrame([], "file_path string, modified_at timestamp_ntz, doc string"), files)
+    wh = Warehouse(spark, tmp_folder)
+    wh.ingest(inputs, reset=True)
+    assert wh.table("subagents").first()["agent_type"] is None
+    # Someone else's object: what it can't delete stays on the list.
+    other = Warehouse(spark, tmp_folder)
+    counts = {r["table_name"]: (r["removed"], r["remaining"]) for r in other.erase(inputs, ["a"]).collect()}
+    assert counts == {"sessions": (1, 2), "messages": (0, 2), "tool_calls": (0, 1), "subagents": (0, 1), "file_access": (0, 0),
+                      "prompts": (1, 0), "daily_stats": (0, 0)}
+    assert other.table("tool_calls").first()["session_id"] == "two"
+    assert {r["uuid"]: r["session_id"] for r in other.table("messages").collect()} == {"u": "two", "w": "two"}
+    assert other.table("subagents").first()["agent_type"] == "tester"
+    assert len(other.to_delete()) == 7
+    wh = Warehouse(spark, tmp_folder)
+    assert len(wh.to_delete()) == 7 and wh.erase(inputs, ["a"]).agg(F.sum("removed")).first()[0] == 0
+
+
 def test_status_counts_rows(spark, sf001, tmp_folder):
     wh = Warehouse(spark, tmp_folder)
     wh.ingest(LineInputs.captured(spark, sf001), reset=True)
@@ -93,3 +144,14 @@ def test_sql_is_read_only(spark, sf001):
                  "SET spark.sql.shuffle.partitions=3", "CACHE TABLE sessions"]:
         with pytest.raises(PermissionError):
             read_only_sql(spark, text)
+
+
+def test_sql_never_calls_java(spark):
+    call = "java_method{}('java.lang.Math', 'abs', -1)"
+    for text in ["SELECT " + call.format(""), "SELECT " + call.format("--\r"), "SELECT " + call.format("/* ( */ "), "SELECT `reflect`('java.lang.Math', 'abs', -1)",
+                 "SELECT try_reflect('java.lang.Math', 'abs', -1)", "SELECT identifier('reflect')('java.lang.Math', 'abs', -1)",
+                 f"SELECT (SELECT max(x) FROM (SELECT {call.format('')} x))", f"WITH a AS (SELECT {call.format('')} x) SELECT * FROM a",
+                 f"SELECT 1 WHERE EXISTS (SELECT 1 WHERE {call.format('')} = '1')", f"SELECT sum(1) OVER w FROM range(3) WINDOW w AS (ORDER BY {call.format('')})"]:
+        with pytest.raises((PermissionError, AnalysisException)):
+            read_only_sql(spark, text)
+    assert read_only_sql(spark, "SELECT 'java_method(1) -- reflect(' AS text").first()[0].startswith("java_method")
