@@ -15,6 +15,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.checkpoints import cut_lineage
+from .joins import broadcast_if_small
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Votes for two bits are summed in one number, each in 32 bits of it.
 LANES = 0x0000000100000001
@@ -22,6 +25,8 @@ BITS = 128
 #: Blocks that a search looks up, and the bits of each.
 BLOCKS = 9
 WIDTH = BITS // BLOCKS
+#: Fingerprints that are compared or listed together, on average half as many.
+PACK = 1024
 #: Texts that share four in five of their word pairs were measured to differ in 5 to 24 bits, unrelated ones in 40 or more.
 NEAR = 26
 
@@ -86,10 +91,13 @@ def _blocks(fingerprint: Column) -> list[Column]:
 def search_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int = NEAR) -> DataFrame:
     """All fingerprints of ``corpus`` within ``radius`` bits of each of ``queries``.
 
-    Both have a column ``fingerprint``; repeated ones count once. Returns
-    ``fingerprint``, ``found`` and ``distance``, the fingerprint itself included.
-    Each query is looked up under every key that differs from its own in up to
-    ``radius // BLOCKS`` bits, so a larger radius costs many more keys.
+    Both have a column ``fingerprint``; repeated ones count once. Returns rows of
+    ``fingerprint`` and ``near``, a list of structs ``found``
+    and ``distance``; a fingerprint has as many rows as it takes, and is in one
+    of its own lists. Each query is looked up under every key that differs from
+    its own in up to ``radius // BLOCKS`` bits, so a larger radius costs many
+    more keys. Keys that far more fingerprints share than others, as in large
+    groups of near copies, are compared in packs instead of pair by pair.
     """
     def keyed(df: DataFrame, name: str) -> DataFrame:
         prints = df.select(F.col("fingerprint").alias(name)).where(F.col(name).isNotNull()).distinct()
@@ -99,12 +107,24 @@ def search_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int = NEA
     masks = [sum(1 << bit for bit in bits) for n in range(flips + 1) for bits in combinations(range(WIDTH), n)]
     asked = keyed(queries, "fingerprint").select("fingerprint", "key", F.explode(F.array(*(F.lit(m).cast("long") for m in masks))).alias("mask"))
     asked = asked.select("fingerprint", F.col("key").bitwiseXOR(F.col("mask")).alias("key"))
-    stored = keyed(corpus, "found").withColumnRenamed("key", "found_key")
-
-    apart = distance(F.col("fingerprint"), F.col("found"))
-    # A pair meets in every block that differs little; only the first counts.
-    differing = F.array(*(F.col("fingerprint")[i].bitwiseXOR(F.col("found")[i]) for i in (0, 1)))
-    first = F.coalesce(*(F.when(F.bit_count(part) <= flips, F.lit(n)) for n, part in enumerate(_blocks(differing))))
+    stored = cut_lineage(keyed(corpus, "found"))
+    common = PACK // 16 + 8 * stored.count() // (BLOCKS << WIDTH)
+    # At most one key in eight times the mean can be so common, and each is a number and a count.
+    hot = broadcast_if_small(cut_lineage(stored.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > common)))
+
+    def meets(found: Column) -> Column:
+        # A pair meets in every block that differs little; only the first counts.
+        differing = F.array(*(F.col("fingerprint")[i].bitwiseXOR(found[i]) for i in (0, 1)))
+        first = F.coalesce(*(F.when(F.bit_count(part) <= flips, F.lit(n)) for n, part in enumerate(_blocks(differing))))
+        return (distance(F.col("fingerprint"), found) <= radius) & (first == F.shiftright("key", WIDTH))
+
+    def near(found: Column) -> Column:
+        return F.struct(found.alias("found"), distance(F.col("fingerprint"), found).alias("distance"))
+
+    packs = (stored.join(hot, "key").groupBy("key", F.pmod(F.xxhash64("found"), F.ceil(2 * F.col("n") / PACK)).alias("pack"))
+             .agg(F.collect_list("found").alias("all")).drop("pack"))
+    lists = (asked.join(packs, "key").select("fingerprint", F.transform(F.filter("all", meets), near).alias("near")).where(F.size("near") > 0))
     # Spark takes the keys for as few as the queries and would broadcast them.
-    return (asked.join(stored.hint("merge"), (F.col("key") == F.col("found_key")) & (apart <= radius) & (first == F.shiftright("key", WIDTH)))
-            .select("fingerprint", "found", apart.alias("distance")))
+    others = stored.join(hot, "key", "left_anti").withColumnRenamed("key", "found_key").hint("merge")
+    pairs = asked.join(others, (F.col("key") == F.col("found_key")) & meets(F.col("found")))
+    return pairs.select("fingerprint", F.array(near(F.col("found"))).alias("near")).unionByName(lists)

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from .batches import slices
 
-#: Words whose tokens a worker keeps at most; then it starts over.
-MAX_KEPT_WORDS = 200_000
+#: Words whose tokens a worker keeps: so many of those seen last, and up to as many seen before them.
+KEPT_WORDS = 150_000
 
 
 class WordTokens:
@@ -38,18 +38,20 @@ class WordTokens:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def word_ids(self, words: list[str]) -> list[bytes]:
         """The ids of each word as 32-bit integers."""
-        if len(self.known) + len(words) > MAX_KEPT_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
+        if len(self.recent) > KEPT_WORDS:
+            self.recent, self.older = {}, self.recent
+        self.recent.update((w, self.older[w]) for w in words if w in self.older)
+        new = [w for w in words if w not in self.recent]
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = array("I", encoded.ids).tobytes()
-        return [self.known[w] for w in words]
+                self.recent[word] = array("I", encoded.ids).tobytes()
+        return [self.recent[w] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts``, ``end_id`` after each, and the offset of each text's ids."""
@@ -62,8 +64,9 @@ class WordTokens:
         whole = [array("I", self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids).tobytes() for i in rows.tolist()]
         if whole:
             lower = pc.if_else(pa.array(with_added), "", lower)
-        # A mark after a letter or digit starts a token anyway; apart, words repeat more often.
-        apart = pc.replace_substring_regex(lower, r"([\pL\pN])([.,])", r"\1 \2")
+        # A mark after a letter or digit starts a token anyway; apart, words repeat more often. This does not
+        # hold for letters that the tokenizer takes apart, so only small Latin ones are told from the mark.
+        apart = pc.replace_substring_regex(lower, r"([0-9a-z\x{DF}-\x{F6}\x{F8}-\x{FF}])([.,])", r"\1 \2")
         words = pc.ascii_split_whitespace(apart)
         coded = words.flatten().dictionary_encode()
         each = self.word_ids(coded.dictionary.to_pylist())

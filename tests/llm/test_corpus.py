@@ -20,6 +20,11 @@ def docs(spark, rows):
     return spark.createDataFrame([(i, t, s, 1, 2) for i, t, s in rows], SCHEMA)
 
 
+def found_near(asked, stored, *radius):
+    """Pairs of near fingerprints, one a row."""
+    return search_fingerprints(asked, stored, *radius).select("fingerprint", F.inline("near"))
+
+
 def corpus():
     """Random texts with chains and large groups of near copies, exact copies and odd rows."""
     rng = random.Random(4)
@@ -118,7 +123,7 @@ def test_fingerprints_and_their_search(spark):
     changed = [[p[0] ^ 1 << rng.randrange(63), p[1] ^ 1 << rng.randrange(63) ^ 1 << rng.randrange(63)] for p in prints[8:60]]
     stored = spark.createDataFrame([(list(p),) for p in prints] + [(c,) for c in changed], "fingerprint array<long>")
     asked = stored.limit(100)
-    near = {(tuple(r[0]), tuple(r[1])) for r in search_fingerprints(asked, stored, 3).collect()}
+    near = {(tuple(r[0]), tuple(r[1])) for r in found_near(asked, stored, 3).collect()}
     pairs = asked.distinct().crossJoin(stored.distinct().toDF("found")).where(distance(F.col("fingerprint"), F.col("found")) <= 3)
     assert near == {(tuple(r[0]), tuple(r[1])) for r in pairs.collect()} and len(near) > 100
 
@@ -131,12 +136,22 @@ def test_search_finds_edited_texts(spark):
         for _ in range(12):
             t[rng.randrange(300)] = "edited"
     both = docs(spark, [(i, " ".join(t), "s") for i, t in enumerate(texts + edited)])
-    found = fingerprints(both, ["doc_id"]).localCheckpoint()
+    found = fingerprints(both, ["doc_id"]).checkpoint()
     prints = {r["doc_id"]: tuple(r["fingerprint"]) for r in found.collect()}
-    near = [(tuple(r["fingerprint"]), tuple(r["found"])) for r in search_fingerprints(found.where("doc_id < 40"), found).collect()]
+    near = [(tuple(r["fingerprint"]), tuple(r["found"])) for r in found_near(found.where("doc_id < 40"), found).collect()]
     assert sorted(near) == sorted((prints[i], prints[j]) for i in range(40) for j in (i, i + 40))
 
 
+def test_search_finds_all_of_a_large_group(spark):
+    rng = random.Random(9)
+    values = {0} | {sum(1 << k for k in rng.sample(range(128), rng.randrange(1, 16))) for _ in range(3000)}
+    rows = [([x - (1 << 64) if x >> 63 else x for x in (v & (1 << 64) - 1, v >> 64)],) for v in values]
+    stored = spark.createDataFrame(rows, "fingerprint array<long>")
+    lists = search_fingerprints(spark.createDataFrame([([0, 0],)], "fingerprint array<long>"), stored)
+    assert lists.select(F.explode("near.found")).distinct().count() == lists.agg(F.sum(F.size("near"))).first()[0] == len(values)
+    assert lists.count() < len(values) / 3
+
+
 @pytest.mark.parametrize("radius", [0, 12, 26, 30])
 def test_search_equals_comparing_all(spark, radius):
     rng = random.Random(radius)
@@ -146,7 +161,7 @@ def test_search_equals_comparing_all(spark, radius):
         return [x - (1 << 64) if x >> 63 else x for x in (v & (1 << 64) - 1, v >> 64)]
     stored = spark.createDataFrame([(signed(v),) for v in values], "fingerprint array<long>")
     asked = spark.createDataFrame([(signed(v),) for v in base], "fingerprint array<long>")
-    found = [(tuple(r["fingerprint"]), tuple(r["found"]), r["distance"]) for r in search_fingerprints(asked, stored, radius).collect()]
+    found = [(tuple(r["fingerprint"]), tuple(r["found"]), r["distance"]) for r in found_near(asked, stored, radius).collect()]
     wanted = {(tuple(signed(a)), tuple(signed(b)), (a ^ b).bit_count()) for a in base for b in values if (a ^ b).bit_count() <= radius}
     assert sorted(found) == sorted(wanted)
 
