@@ -123,8 +123,8 @@ def search_fingerprints(queries: DataFrame, corpus: DataFrame, radius: int = NEA
 
     packs = (stored.join(hot, "key").groupBy("key", F.pmod(F.xxhash64("found"), F.ceil(2 * F.col("n") / PACK)).alias("pack"))
              .agg(F.collect_list("found").alias("all")).drop("pack"))
-    lists = (asked.join(packs, "key").select("fingerprint", F.transform(F.filter("all", meets), near).alias("near")).where(F.size("near") > 0))
     # Spark takes the keys for as few as the queries and would broadcast them.
+    lists = (asked.join(packs.hint("merge"), "key").select("fingerprint", F.transform(F.filter("all", meets), near).alias("near")).where(F.size("near") > 0))
     others = stored.join(hot, "key", "left_anti").withColumnRenamed("key", "found_key").hint("merge")
     pairs = asked.join(others, (F.col("key") == F.col("found_key")) & meets(F.col("found")))
     return pairs.select("fingerprint", F.array(near(F.col("found"))).alias("near")).unionByName(lists)

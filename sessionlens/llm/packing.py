@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .batches import slices
 
 #: Words whose tokens a worker keeps: so many of those seen last, and up to as many seen before them.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 200_000
 
 
 class WordTokens:
