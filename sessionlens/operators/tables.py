@@ -35,7 +35,7 @@ def build_messages(records: DataFrame) -> DataFrame:
     including this one, in line order. A uuid found in several files keeps its
     first-shipped copy.
     """
-    m = once(records.filter(message_rows(records)).select(
+    rows = records.filter(message_rows(records)).select(
         "file_path", "line_no", "shipped_at", "session_id",
         F.coalesce("uuid", F.concat_ws("-", "session_id", F.col("line_no").cast("string"))).alias("uuid"),
         "parent_uuid",
@@ -46,15 +46,18 @@ def build_messages(records: DataFrame) -> DataFrame:
         F.nullif("text", F.lit("")).alias("content_text"),
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("content_length"),
         "cwd",
-    ))
-    m = running_count(
-        m, ["file_path"], F.floor(F.col("line_no") / TURN_BUCKET_LINES), [F.col("line_no")],
-        (F.col("role") == "user") & ~F.col("is_sidechain"), "turn_number")
-    cols = ["session_id", "parent_uuid", "type", "role", "model", "agent_id", "is_sidechain", "timestamp",
+    )
+    # Copies are found and turns numbered on short rows; the text joins the chosen ones at the end.
+    places = once(rows.select("file_path", "line_no", "shipped_at", "uuid",
+                              ((F.col("role") == "user") & ~F.col("is_sidechain")).alias("turn")))
+    numbered = running_count(places, ["file_path"], F.floor(F.col("line_no") / TURN_BUCKET_LINES), [F.col("line_no")],
+                             F.col("turn"), "turn_number")
+    first = F.min(F.struct("shipped_at", "file_path", "line_no", "turn_number")).alias("m")
+    chosen = numbered.groupBy("uuid").agg(first).select("m.file_path", "m.line_no", "m.turn_number")
+    cols = ["uuid", "session_id", "parent_uuid", "type", "role", "model", "agent_id", "is_sidechain", "timestamp",
             "input_tokens", "output_tokens", "cache_read_tokens", "cache_create_tokens", "content_text",
             "content_length", "turn_number", "cwd"]
-    first = F.min_by(F.struct(*cols), F.struct("shipped_at", "file_path", "line_no")).alias("m")
-    return m.groupBy("uuid").agg(first).select("uuid", *[F.col(f"m.{c}").alias(c) for c in cols])
+    return rows.join(chosen, ["file_path", "line_no"]).dropDuplicates(["file_path", "line_no"]).select(*cols)
 
 
 # --------------------------------------------------------------------------- tool calls

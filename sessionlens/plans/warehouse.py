@@ -3,14 +3,15 @@ read-only SQL.
 
 Layout under the warehouse folder::
 
-    <table>/v=<run id>/part-*.parquet   one folder per written version
+    <table>/v=<run id>/part=<month>/    what one run wrote of each month
     meta/v=<run id>/                    key/value rows; ``current_<table>``
-                                        names the live version of each table
+                                        names the live versions of each month
 
-A run writes every changed table to a new version folder and publishes the
+A run writes new version folders and publishes the
 new ``meta`` version last, so readers see either the old or the new set of
 tables, never a mix, and a stopped run leaves the published tables untouched.
-Re-running is safe: unpublished versions are simply never read.
+Re-running is safe: unpublished versions are simply never read. A refresh adds
+files to the months of new rows and rewrites only months in which rows go.
 
 Erasing a developer also deletes the versions that still hold their rows. The
 ``meta`` version that takes those out of use lists them as ``to_delete``, so a
@@ -44,18 +45,46 @@ KEEP_FIRST = {"messages": ["uuid"], "tool_calls": ["tool_use_id"], "prompts": ["
 KEEP_LAST = {"sessions": ["session_id"], "subagents": ["agent_id"], "daily_stats": ["root", "date"]}
 
 
+TIME_COLUMNS = {"sessions": "first_message_at", "subagents": "started_at", "daily_stats": "date",
+                "messages": "timestamp", "tool_calls": "timestamp", "file_access": "timestamp",
+                "prompts": "timestamp"}
+
+
 def merge_keep_first(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Insert-if-absent: incoming rows whose key is not stored yet are added;
     stored rows win."""
-    return existing.unionByName(incoming.join(existing.select(*keys), keys, "left_anti"))
+    return existing.unionByName(not_stored(existing, incoming, keys))
 
 
-def merge_keep_last(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert: incoming rows replace stored rows with the same key; null
-    equals null."""
-    new = incoming.select([F.col(k).alias(f"_{k}") for k in keys]).distinct()
+def not_stored(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Incoming rows whose key no existing row has."""
+    return incoming.join(existing.select(*keys), keys, "left_anti")
+
+
+def changed(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Incoming rows that no existing row equals."""
+    columns = incoming.columns
+    row = F.to_json(F.struct(*columns))
+    known = existing.select(*(F.col(k).alias(f"_{k}") for k in keys), row.alias("_row"))
     same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
-    return existing.join(new, same, "left_anti").unionByName(incoming)
+    return incoming.withColumn("_new", row).join(known, same & (F.col("_new") == F.col("_row")), "left_anti").select(columns)
+
+
+def replace_rows(existing: DataFrame, gone: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
+    """``added`` instead of the existing rows whose ``keys`` are in ``gone``; null equals null."""
+    gone = gone.select([F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    return existing.join(gone, same, "left_anti").unionByName(added)
+
+
+def merge_keep_last(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Upsert: incoming rows replace stored rows with the same key."""
+    return replace_rows(existing, incoming, incoming, keys)
+
+
+def _month(name: str) -> Column:
+    """The part of table ``name`` that a row is stored in."""
+    return F.coalesce(F.date_format(TIME_COLUMNS[name], "yyyy-MM"), F.lit("none"))
 
 
 def _run_id(now: dt.datetime) -> str:
@@ -97,10 +126,20 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The published version of a table."""
-        version = self.meta().get(f"current_{name}")
-        if version is None:
+        return self._read(name, self._layout(name))
+
+    def _layout(self, name: str) -> dict[str, list[str]]:
+        """The versions that hold a table's rows, by month."""
+        return json.loads(self.meta().get(f"current_{name}", "{}"))
+
+    def _folders(self, name: str, layout: dict[str, list[str]]) -> list[str]:
+        return [os.path.join(self._version_path(name, v), f"part={part}") for part, versions in sorted(layout.items()) for v in versions]
+
+    def _read(self, name: str, layout: dict[str, list[str]]) -> DataFrame:
+        folders = self._folders(name, layout)
+        if not folders:
             return self.spark.createDataFrame([], schemas.TABLES[name])
-        return self._read_version(name, version)
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(*folders)
 
     def last_ingest(self) -> str | None:
         return self.meta().get("last_ingest")
@@ -108,15 +147,39 @@ class Warehouse:
     def _version_path(self, name: str, version: str) -> str:
         return os.path.join(self.location, name, f"v={version}")
 
-    def _write(self, name: str, df: DataFrame, version: str) -> None:
+    def _write(self, name: str, df: DataFrame, version: str) -> dict[str, list[str]]:
+        """Write rows as a new version and return its layout."""
         target = self._version_path(name, version)
         self._written.add(target)
-        df.select(*schemas.columns(schemas.TABLES[name])).write.mode("errorifexists").parquet(target)
+        rows = df.select(*schemas.columns(schemas.TABLES[name])).withColumn("part", _month(name))
+        rows.write.mode("errorifexists").partitionBy("part").parquet(target)
+        folder, system = self._storage(target)
+        names = [f.getPath().getName() for f in system.listStatus(folder)]
+        return {n.removeprefix("part="): [version] for n in names if n.startswith("part=")}
+
+    def _storage(self, path: str):
+        """``path`` and its file system."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder, folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _publish(self, versions: dict[str, str], run: str, now: dt.datetime, to_delete: list[str] | None = None) -> None:
+    def _replace(self, name: str, keys: list[str], gone: DataFrame, added: DataFrame, version: str) -> dict[str, list[str]]:
+        """Store ``added`` instead of the rows whose ``keys`` are in ``gone``, and return the new layout.
+
+        Only months with such rows are rewritten; to others, files are added.
+        """
+        layout = self._layout(name)
+        same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+        named = gone.select(*(F.col(k).alias(f"_{k}") for k in keys))
+        months = [r[0] for r in self.table(name).join(named, same, "left_semi").select(_month(name)).distinct().collect()]
+        rewritten = self._read(name, {m: layout[m] for m in months})
+        written = self._write(name, replace_rows(rewritten, gone, added.select(rewritten.columns), keys), version)
+        merged = {m: [*(layout.get(m, []) if m not in months else []), *written.get(m, [])] for m in {*layout, *written}}
+        return {m: versions for m, versions in merged.items() if versions}
+
+    def _publish(self, layouts: dict[str, dict[str, list[str]]], run: str, now: dt.datetime, to_delete: list[str] | None = None) -> None:
         current = self.meta()
         rows = dict(current)
-        rows.update({f"current_{n}": v for n, v in versions.items()})
+        rows.update({f"current_{n}": json.dumps(v, sort_keys=True) for n, v in layouts.items()})
         if to_delete is not None:
             rows["to_delete"] = json.dumps(to_delete)
         rows["schema_version"] = SCHEMA_VERSION
@@ -130,8 +193,7 @@ class Warehouse:
         stored table."""
         now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         run = _run_id(now)
-        self._write(name, df, run)
-        self._publish({name: run}, run, now)
+        self._publish({name: self._write(name, df, run)}, run, now)
         return self.table(name)
 
     # ------------------------------------------------------------------ ingest
@@ -144,8 +206,9 @@ class Warehouse:
         subagents) as in :func:`select_log_files`; histories and statistics
         are always read whole. With ``reset`` false, rows merge into the
         published tables: re-read transcripts replace their earlier rows,
-        messages, calls and prompts keep existing keys, sessions, subagents
-        and daily stats are replaced by key, and file access is rebuilt.
+        messages, calls and prompts keep existing keys, and sessions, subagents
+        and daily stats are replaced by key. Months without such rows keep
+        their files.
         Returns one row of run counts.
         """
         now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -162,34 +225,29 @@ class Warehouse:
         fresh = Tables.from_lines(LineInputs(lines, sub_lines, inputs.history_lines, inputs.stats_files,
                                              inputs.log_files), persist=True)
         incoming = {n: fresh.table(n) for n in TABLE_NAMES}
-        merged = dict(incoming)
         before = {"messages": 0, "tool_calls": 0}
-        if not reset and self.has("sessions"):
+        # tool_calls first: it materialises the shared parsed records.
+        order = ["tool_calls", "sessions", "messages", "file_access", "subagents", "prompts", "daily_stats"]
+        if reset or not self.has("sessions"):
+            layouts = {name: self._write(name, incoming[name], run) for name in order}
+        else:
             old = {n: self.table(n) for n in TABLE_NAMES}
             before = {n: old[n].count() for n in before}
+            # Rows of re-read transcripts are replaced by their new copies.
             reread = files.select("session_id")
-            for name, keys in KEEP_FIRST.items():
-                base = old[name]
-                if name in ("messages", "tool_calls"):
-                    # rows of re-read transcripts are replaced by their new copies
-                    base = base.join(reread, "session_id", "left_anti")
-                merged[name] = merge_keep_first(base, incoming[name], keys)
-            for name, keys in KEEP_LAST.items():
-                merged[name] = merge_keep_last(old[name], incoming[name], keys)
-            merged["file_access"] = build.build_file_access(merged["tool_calls"])
-        # tool_calls first: it materialises the shared parsed records.
-        order = ["tool_calls", "sessions", "messages", "file_access", "subagents", "prompts", "daily_stats"]
-        for name in order:
-            self._write(name, merged[name], run)
-        written = {n: self._read_version(n, run) for n in ("messages", "tool_calls")}
-        result = (
-            fresh.sessions.count(),
-            written["messages"].count() - before["messages"],
-            written["tool_calls"].count() - before["tool_calls"],
-            files.count(),
-            count_skipped_by_age(inputs.log_files, since_days, project, now).collect()[0]["skipped"],
-        )
-        self._publish({n: run for n in TABLE_NAMES}, run, now)
+            for name in ("messages", "tool_calls"):
+                incoming[name] = not_stored(old[name].join(reread, "session_id", "left_anti"), incoming[name], KEEP_FIRST[name])
+            incoming["file_access"] = build.build_file_access(incoming["tool_calls"])
+            incoming["prompts"] = not_stored(old["prompts"], incoming["prompts"], KEEP_FIRST["prompts"])
+            layouts = {name: self._replace(name, ["session_id"], reread, incoming[name], run)
+                       for name in ("tool_calls", "messages", "file_access")}
+            for name, keys in {**KEEP_LAST, "prompts": KEEP_FIRST["prompts"]}.items():
+                rows = incoming[name] if name == "prompts" else changed(old[name], incoming[name], keys)
+                layouts[name] = self._replace(name, keys, rows, rows, run)
+        counts = {n: self._read(n, layouts[n]).count() - before[n] for n in before}
+        result = (fresh.sessions.count(), counts["messages"], counts["tool_calls"], files.count(),
+                  count_skipped_by_age(inputs.log_files, since_days, project, now).collect()[0]["skipped"])
+        self._publish(layouts, run, now)
         for df in (fresh.session_records, fresh.subagent_records, fresh.sessions, fresh.tool_calls, fresh.file_access):
             df.unpersist()
         return self.spark.createDataFrame([result], schemas.RUN_COUNTS)
@@ -222,10 +280,10 @@ class Warehouse:
                     + [old[n].where(F.col("root").isin(roots)) for n in ("prompts", "daily_stats")])
             if not all(df.isEmpty() for df in held):
                 run = _run_id(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-                stale = {self._version_path(n, self.meta()[f"current_{n}"]) for n in TABLE_NAMES} | self._written
-                for name, df in self._without(old, inputs.where(~erased), gone, roots).items():
-                    self._write(name, df, run)
-                self._publish({n: run for n in TABLE_NAMES}, run, dt.datetime.fromisoformat(self.last_ingest()),
+                in_use = {self._version_path(n, v) for n in TABLE_NAMES for versions in self._layout(n).values() for v in versions}
+                stale = in_use | self._written
+                left = self._without(old, inputs.where(~erased), gone, roots)
+                self._publish({name: self._write(name, df, run) for name, df in left.items()}, run, dt.datetime.fromisoformat(self.last_ingest()),
                               sorted(stale.union(self.to_delete())))
         self._delete_stale()
         after = {n: self.table(n).count() for n in TABLE_NAMES}
@@ -263,17 +321,14 @@ class Warehouse:
         """Delete the stale versions that this object wrote, and keep the others on the list."""
         stale = self.to_delete()
         for path in self._written.intersection(stale):
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+            folder, system = self._storage(path)
+            system.delete(folder, True)
             self._written.remove(path)
             stale.remove(path)
         if stale != self.to_delete():
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             self._publish({}, _run_id(now), dt.datetime.fromisoformat(self.last_ingest()), stale)
 
-    def _read_version(self, name: str, version: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self._version_path(name, version))
-
     # ------------------------------------------------------------------ reading out
 
     def export_table(self, name: str, fmt: str, path: str, as_of=None, days: int | None = None) -> str:
@@ -291,7 +346,7 @@ class Warehouse:
         for name in TABLE_NAMES:
             df = self.table(name)
             frames.append(df.agg(F.lit(name).alias("table_name"), F.count("*").cast("long").alias("rows")))
-            rows.append((name, self._stored_bytes(name, meta.get(f"current_{name}"))))
+            rows.append((name, self._stored_bytes(name)))
         sizes = self.spark.createDataFrame(rows, "table_name string, stored_bytes bigint")
         u = frames[0]
         for f in frames[1:]:
@@ -301,11 +356,12 @@ class Warehouse:
             "table_name", "rows", "stored_bytes",
             F.lit(last).cast("timestamp_ntz").alias("last_ingest"))
 
-    def _stored_bytes(self, name: str, version: str | None) -> int:
-        if version is None:
+    def _stored_bytes(self, name: str) -> int:
+        folders = self._folders(name, self._layout(name))
+        if not folders:
             return 0
         listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet") \
-            .load(self._version_path(name, version)).select("length")
+            .load(folders).select("length")
         return int(listing.agg(F.coalesce(F.sum("length"), F.lit(0))).collect()[0][0])
 
     def register_views(self) -> None:
@@ -318,11 +374,6 @@ class Warehouse:
         return read_only_sql(self.spark, text)
 
 
-TIME_COLUMNS = {"sessions": "first_message_at", "subagents": "started_at", "daily_stats": "date",
-                "messages": "timestamp", "tool_calls": "timestamp", "file_access": "timestamp",
-                "prompts": "timestamp"}
-
-
 def export_frame(df: DataFrame, name: str, fmt: str, path: str, as_of=None, days: int | None = None) -> str:
     """Write ``df`` (the table ``name``) as ``csv``, ``json`` or ``parquet``.
 

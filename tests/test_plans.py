@@ -3,6 +3,7 @@ Parquet scan of stored tables, and line parsing happens once per job."""
 
 import contextlib
 import io
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,8 @@ import pytest
 
 from sessionlens import jobs
 from sessionlens.operators import findings, usage
+from sessionlens.operators.records import parse_transcript_lines
+from sessionlens.operators.tables import build_messages
 from sessionlens.plans import report
 from sessionlens.plans.tables import LineInputs, Tables
 from sessionlens.plans.warehouse import Warehouse
@@ -86,3 +89,11 @@ def test_report_sections_are_written_by_many_tasks(spark, tmp_folder, monkeypatc
     written = report.write_report(SimpleNamespace(sessions=rows), None, 7, tmp_folder).collect()
     assert [(r["section"], r["rows"]) for r in written] == [("findings", 100)]
     assert len(list(Path(tmp_folder, "findings").glob("part-*"))) == 4
+
+
+def test_message_text_moves_at_most_twice(spark, sf001):
+    records = parse_transcript_lines(spark.read.parquet(f"{sf001}/session_lines.parquet")).checkpoint()
+    plan = build_messages(records)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert len(moved) > 2 and sum("text#" in columns for columns in moved) <= 2

@@ -52,8 +52,12 @@ def test_refresh_equals_full_ingest(spark, odd, tmp_folder):
                        inputs.log_files.filter(F.col("modified_at") < bound))
     wh = Warehouse(spark, os.path.join(tmp_folder, "inc"))
     wh.ingest(early, reset=True, now=cut)
+    stored = {f for n in ("messages", "tool_calls") for f in wh.table(n).inputFiles()}
     now = dt.datetime(2027, 1, 1)
     wh.ingest(inputs, since_days=(now - cut).days + 1, now=now)
+    # Only months in which transcripts were read again are rewritten.
+    kept = stored & {f for n in ("messages", "tool_calls") for f in wh.table(n).inputFiles()}
+    assert any("part=2026-09" in f for f in kept) and not any("part=2026-11" in f for f in kept)
     full = Warehouse(spark, os.path.join(tmp_folder, "full"))
     full.ingest(inputs, reset=True)
     for name in ("sessions", "tool_calls", "subagents", "daily_stats", "prompts"):
@@ -105,9 +109,9 @@ def test_copies_in_other_transcripts_survive_an_erased_developer(spark, tmp_fold
     assert other.table("tool_calls").first()["session_id"] == "two"
     assert {r["uuid"]: r["session_id"] for r in other.table("messages").collect()} == {"u": "two", "w": "two"}
     assert other.table("subagents").first()["agent_type"] == "tester"
-    assert len(other.to_delete()) == 7
+    assert len(other.to_delete()) == 5
     wh = Warehouse(spark, tmp_folder)
-    assert len(wh.to_delete()) == 7 and wh.erase(inputs, ["a"]).agg(F.sum("removed")).first()[0] == 0
+    assert len(wh.to_delete()) == 5 and wh.erase(inputs, ["a"]).agg(F.sum("removed")).first()[0] == 0
 
 
 def test_status_counts_rows(spark, sf001, tmp_folder):
