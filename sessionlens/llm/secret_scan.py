@@ -1,9 +1,9 @@
 """Finding secrets such as passwords and access keys in texts.
 
 Each rule's regular expression is turned into a Boolean query of three-letter
-strings that every match must contain. Texts are indexed by the strings that
-the queries ask for; the postings are combined, and only the texts that remain
-are searched with the expression. A rule without such strings searches every
+strings that every match must contain. One pass over a batch of texts lists for
+each of these strings the texts that hold it; the lists are combined, and only
+the texts that remain are searched with the expression. A rule without such strings searches every
 text.
 """
 
@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import slices
+from .batches import slices, texts_of
 
 
 class Rule(NamedTuple):
@@ -44,6 +44,8 @@ RULES = (
 #: Strings a part of an expression can stand for, up to which they are listed.
 MAX_STRINGS = 64
 
+_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
 # A query is None (no condition), a string of three characters, or ("and" | "or", queries).
 
 
@@ -69,7 +71,7 @@ def _strings(items: Sequence, queries: list) -> set[str] | None:
     whole, run = True, {""}
     for code, value in items:
         if code is op.LITERAL:
-            part = {chr(value).lower()}
+            part = {chr(value).translate(_LOWER)}
         elif code is op.SUBPATTERN:
             part = _strings(value[3], queries)
         elif code is op.BRANCH:
@@ -79,7 +81,7 @@ def _strings(items: Sequence, queries: list) -> set[str] | None:
             if part is None:
                 queries.append(_join("or", (_join("and", [*q, *([_needs(p)] if p is not None else [])]) for p, q in zip(parts, inner))))
         elif code is op.IN and all(c is op.LITERAL for c, _ in value):
-            part = {chr(v).lower() for _, v in value}
+            part = {chr(v).translate(_LOWER) for _, v in value}
         elif code is op.MAX_REPEAT and value[1] == 1:
             part = _strings(value[2], [])
             part = part and part | ({""} if value[0] == 0 else set())
@@ -102,27 +104,46 @@ def _strings(items: Sequence, queries: list) -> set[str] | None:
 
 
 def trigram_query(pattern: str) -> object:
-    """What every match of ``pattern`` contains, in lower case; None if nothing is certain."""
+    """What every match of ``pattern`` contains, with A-Z in lower case; None if nothing is certain."""
     queries: list = []
     strings = _strings(list(parser.parse(pattern)), queries)
     return _join("and", queries if strings is None else [_needs(strings)])
 
 
-class TrigramIndex:
-    """Postings of three-character strings over a batch of texts: for each, the rows that contain it."""
+def _trigrams(query: object) -> set[str]:
+    """All strings that a query asks for."""
+    if query is None or isinstance(query, str):
+        return {query} - {None}
+    return set().union(*map(_trigrams, query[1]))
+
 
-    def __init__(self, texts: pa.Array):
-        self.texts = pc.ascii_lower(texts)
-        self.postings: dict[str, np.ndarray] = {}
+def _code(trigram: str) -> int:
+    """The first three bytes of a string as a number. Longer characters are not told apart beyond them."""
+    return int.from_bytes(trigram.encode()[:3], "little")
+
+
+class TrigramIndex:
+    """Postings of the strings in ``queries`` over a batch of texts: for each, the rows that can contain it."""
+
+    def __init__(self, texts: pa.Array, queries: Iterable[object]):
+        self.size = len(texts)
+        data, offsets = texts_of(pc.ascii_lower(texts))
+        wanted = np.array(sorted({_code(t) for q in queries for t in _trigrams(q)}), np.int64)
+        marks = np.zeros(1 << 24, dtype=bool)
+        marks[wanted] = True
+        codes = data[:-2] | data[1:-1].astype(np.uint32) << 8 | data[2:].astype(np.uint32) << 16
+        at = np.flatnonzero(marks[codes])
+        # A string across the border of two texts only adds a row to verify.
+        places = np.unique(codes[at].astype(np.int64) << 32 | np.searchsorted(offsets, at, "right") - 1)
+        edges = np.searchsorted(places >> 32, wanted), np.searchsorted(places >> 32, wanted, "right")
+        self.postings = {code: places[a:b] & 0xFFFFFFFF for code, a, b in zip(wanted.tolist(), *edges)}
 
     def rows(self, query: object) -> np.ndarray:
         """Sorted rows that fulfil a query."""
         if query is None:
-            return np.arange(len(self.texts))
+            return np.arange(self.size)
         if isinstance(query, str):
-            if query not in self.postings:
-                self.postings[query] = np.flatnonzero(pc.match_substring(self.texts, query).to_numpy(zero_copy_only=False))
-            return self.postings[query]
+            return self.postings[_code(query)]
         kind, parts = query
         found = self.rows(parts[0])
         for part in parts[1:]:
@@ -156,7 +177,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "
         matchers = [(rule, _matcher(rule), query) for rule, query in plans]
         for part in (s for b in batches for s in slices(b, "text")):
             texts = part.column("text")
-            index = TrigramIndex(texts)
+            index = TrigramIndex(texts, [query for _, query in plans])
             spans: dict[int, list] = {}
             for rule, matcher, query in matchers:
                 for row in index.rows(query).tolist():

@@ -21,15 +21,22 @@ from .batches import NON_LETTERS, hash_spans, slices, texts_of, words_of
 from .calibration import fit_logistic, probability
 from .labelled import sample_labels
 
-#: Numbers that stems are hashed to, and the bytes of a word that make its stem.
+#: Numbers that stems are hashed to.
 STEMS = 1 << 18
-STEM_BYTES = 6
+#: By a word's first byte, the bytes that make its stem: six letters, or two characters of scripts without spaces.
+STEM_BYTES = np.full(256, 6)
+STEM_BYTES[0xCD:0xE0] = 12
+STEM_BYTES[0xF0:0xF5] = 8
+#: First bytes of characters in scripts that write no spaces (and of some that do). Each of these characters
+#: counts as a word whose stem is it and the next one, so nothing of a clause is passed over.
+UNSPACED = np.zeros(256, dtype=bool)
+UNSPACED[[0xE0, *range(0xE3, 0xEE), *range(0xF0, 0xF5)]] = True
 #: What each word costs, so that segments end where toxic words stop.
 WORD_COST = 0.25
 
 
 class Passage(NamedTuple):
-    """Words ``first`` to ``last`` of a text, counted from 0 by runs of letters, and their sum."""
+    """Words ``first`` to ``last`` of a text, counted from 0 by runs of letters (by characters in scripts without spaces), and their sum."""
     first: int
     last: int
     total: float
@@ -62,9 +69,15 @@ def maximal_segments(scores: np.ndarray) -> list[Passage]:
 def stems_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Stem numbers of all words of the texts, and the index of each text's first word."""
     texts = texts_of(column)
-    words = words_of(texts, NON_LETTERS)
-    hashes = hash_spans(texts, words.starts, np.minimum(words.ends, words.starts + STEM_BYTES))
-    return (hashes % np.uint64(STEMS)).astype(np.int64), words.first
+    starts, ends, first = words_of(texts, NON_LETTERS)
+    unspaced = np.flatnonzero(UNSPACED[texts.data])
+    if len(unspaced):
+        run_starts, run_ends = starts, ends
+        starts = np.union1d(starts, unspaced)
+        ends = run_ends[np.searchsorted(run_starts, starts, "right") - 1]
+        first = np.searchsorted(starts, texts.offsets)
+    hashes = hash_spans(texts, starts, np.minimum(ends, starts + STEM_BYTES[texts.data[starts]]))
+    return (hashes % np.uint64(STEMS)).astype(np.int64), first
 
 
 def chance_rate(scores: np.ndarray, counts: np.ndarray) -> float:

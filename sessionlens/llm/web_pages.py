@@ -25,6 +25,9 @@ from ..plans.checkpoints import cut_lineage
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>""", re.S)
 #: Elements whose content is not text of the page.
 HIDDEN = frozenset("script style template noscript textarea select svg iframe object title head".split())
+#: Where a hidden element ends that is never closed: at the next tag of a block that it can't hold.
+BLOCK_TAG = re.compile(r"""</?(?:address|article|aside|blockquote|body|div|dl|fieldset|figure|footer|form|h[1-6]|header|hr|html|main|nav|ol|p|
+pre|section|table|td|th|tr|ul|li)[\s/>]""", re.I | re.X)
 #: Elements inside a block of text.
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike
 strong sub sup time tt u var wbr""".split())
@@ -108,7 +111,11 @@ def blocks_of(html: str) -> list[Block]:
         if tag in HIDDEN and not ends:
             if not found[3].endswith("/"):
                 end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-                at = end.end() if end else (at if tag == "head" else len(html))
+                if end:
+                    at = end.end()
+                elif tag != "head":
+                    following = BLOCK_TAG.search(html, at)
+                    at = following.start() if following else len(html)
             continue
         if tag in INLINE:
             text.append(" " if tag == "br" else "")
@@ -163,11 +170,11 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     return "\n".join(b.text for b, left_out in zip(blocks[start:end], out[start:end]) if not left_out)
 
 
-def train_page_weights(pages: DataFrame, max_pages: int = 5000, max_kinds: int = 20_000,
+def train_page_weights(pages: DataFrame, max_pages: int = 5000,
                        id_col: str = "page_id", html_col: str = "html") -> dict[str, float]:
     """Learn the weights of words and tags from at most ``max_pages`` pages that mark their article.
 
-    The ``max_kinds`` most frequent kinds of words, parts and tags get a weight of their own.
+    Each kind of words, parts and tags on them gets a weight of its own.
     """
     marked = pages.where(F.col(html_col).rlike(r"(?i)<(article|main)[\s>]")).select(F.col(id_col).alias("id"))
     chosen = cut_lineage(marked.orderBy(F.xxhash64("id"), "id").limit(max_pages).distinct())
@@ -185,7 +192,7 @@ def train_page_weights(pages: DataFrame, max_pages: int = 5000, max_kinds: int =
 
     counts = (rows.mapInArrow(count, "name string, inside boolean, n long").groupBy("name")
               .agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "name").limit(max_kinds).collect())
+              .collect())
     weights = {}
     for name, inside, n in counts:
         outside = n - inside + PRIOR * name.startswith(("part -", "part ~")) + 1
