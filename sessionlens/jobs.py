@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.expressions import root_of
-from .operators import accounts, approx, browse, findings, health, outcomes, recommend, scores, sequences, threads, trends, usage
+from .operators import (accounts, approx, browse, causes, findings, health, outcomes, pace, recommend, scores, sequences, templates,
+                        threads, trends, usage)
 from .operators import tables as build
 from .plans import report as report_plan
 from .plans.anonymize import export_anonymized
@@ -31,6 +32,7 @@ from .plans.checkpoints import checkpoint_dir
 from .plans.stored import StoredTables
 from .plans.tables import LineInputs
 from .plans.warehouse import Warehouse, export_frame, read_only_sql
+from .sources.completeness import collection_gaps as _gaps
 from .sources.selection import count_skipped_by_age
 from .sources.selection import select_log_files as _select
 
@@ -139,6 +141,17 @@ def prompt_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.prompt_outcomes(inputs.history_lines, inputs.session_lines)
 
 
+def prompt_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Structures of prompts in use more than once, with the work they set off."""
+    return templates.prompt_templates(LineInputs.captured(spark, folder).history_lines, prompt_outcomes(spark, folder))
+
+
+def collection_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Log files that arrived incomplete or not at all, and those that did."""
+    i = LineInputs.captured(spark, folder)
+    return _gaps(i.log_files, i.session_lines, i.subagent_lines, i.history_lines)
+
+
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The skipped lines with their reason and text, stored as a side table."""
     i = LineInputs.captured(spark, folder)
@@ -194,6 +207,27 @@ def _parsed(spark, folder):
     return tuple(build.parse_transcript_lines(lines) for lines in (inputs.session_lines, inputs.subagent_lines))
 
 
+def _detailed(spark, folder):
+    """Records of session transcripts with details of calls that the stored tables leave out."""
+    return build.parse_transcript_lines(LineInputs.captured(spark, folder).session_lines, detail=True)
+
+
+def failure_kinds(spark, folder):
+    return causes.failure_kinds(_detailed(spark, folder))
+
+
+def reread_causes(spark, folder):
+    return causes.reread_causes(_detailed(spark, folder))
+
+
+def memory_file_drift(spark, folder):
+    return causes.memory_file_drift(_detailed(spark, folder), _tables(spark, folder).file_access)
+
+
+def time_breakdown(spark, folder):
+    return pace.time_breakdown(_parsed(spark, folder)[0], _tables(spark, folder).tool_calls)
+
+
 def token_ledger(spark, folder):
     return accounts.token_ledger(*_parsed(spark, folder), as_of(spark))
 

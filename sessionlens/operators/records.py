@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import (file_stem, parent_dir, parse_whole_json, root_of, strip_ws, wall_clock)
+from ..functions.expressions import (WHITESPACE, file_stem, parent_dir, parse_whole_json, root_of, strip_ws, wall_clock)
 
 MAX_LINE_CHARS = 1_000_000
 
@@ -21,6 +21,10 @@ MAX_LINE_CHARS = 1_000_000
 FILE_PATH_TOOLS = ["Read", "read", "Edit", "edit", "Write", "write"]
 SEARCH_PATH_TOOLS = ["Grep", "grep"]
 
+# Commands after which an assistant no longer knows what it has read.
+CLEARING_COMMANDS = ["/clear", "/compact"]
+ERROR_TAG, ERROR_END = "<tool_use_error>", "</tool_use_error>"
+
 
 def _s(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
@@ -97,7 +101,31 @@ def _typed_text(content_arr: Column, content: Column) -> Column:
     return F.nullif(strip_ws(typed), F.lit(""))
 
 
-def _tool_uses(content_arr: Column) -> Column:
+def failure_kind(message: Column) -> Column:
+    """The first line of an error message that isn't blank, with one space between
+    words and ``*`` for each word that holds a ``/``. Of a tagged message only the tagged part counts."""
+    tagged = F.substring_index(F.substring(message, len(ERROR_TAG) + 1, MAX_LINE_CHARS), ERROR_END, 1)
+    line = F.substring_index(strip_ws(F.when(message.startswith(ERROR_TAG), tagged).otherwise(message)), "\n", 1)
+    # A match starts only where a word does, so long words are read once.
+    path = f"(?<![^{WHITESPACE}])[^{WHITESPACE}/]*/[^{WHITESPACE}]*"
+    return strip_ws(F.regexp_replace(F.regexp_replace(line, path, "*"), f"[{WHITESPACE}]+", " "))
+
+
+def _result_message(block: Column) -> Column:
+    """Full text of a tool result: a string body, or its text blocks joined by newlines."""
+    texts = F.transform(F.filter(F.try_variant_get(block, "$.content", "array<variant>"), lambda b: _s(b, "$.type") == "text"),
+                        lambda b: F.coalesce(_s(b, "$.text"), F.lit("")))
+    is_string = F.schema_of_variant(F.variant_get(block, "$.content", "variant")) == "STRING"
+    return F.when(is_string, _s(block, "$.content")).otherwise(F.coalesce(F.array_join(texts, "\n"), F.lit("")))
+
+
+def _input_part(block: Column) -> Column:
+    """Which part of a file a read asks for; absent and null bounds are equal."""
+    bounds = [F.coalesce(F.to_json(F.variant_get(block, f"$.input.{k}", "variant")), F.lit("null")) for k in ("offset", "limit")]
+    return F.concat_ws(",", *bounds)
+
+
+def _tool_uses(content_arr: Column, detail: bool) -> Column:
     """``tool_use`` blocks with their position, id, name, summary and path."""
     def use(b: Column, i: Column) -> Column:
         name = F.coalesce(_s(b, "$.name"), F.lit(""))
@@ -107,23 +135,26 @@ def _tool_uses(content_arr: Column) -> Column:
             name.alias("tool_name"),
             tool_input_summary(name, b).alias("input_summary"),
             tool_file_path(name, b).alias("file_path"),
+            *([_s(b, "$.input.file_path").alias("input_path"), _input_part(b).alias("part")] if detail else []),
         )
 
     return F.transform(F.filter(content_arr, lambda b: _s(b, "$.type") == "tool_use"), use)
 
 
-def _tool_results(content_arr: Column) -> Column:
+def _tool_results(content_arr: Column, detail: bool) -> Column:
     """``tool_result`` blocks: id, error flag and string body length."""
     def res(b: Column, i: Column) -> Column:
         body = F.variant_get(b, "$.content", "variant")
         length = (F.when(body.isNull(), F.lit(0))
                   .when(F.schema_of_variant(body) == "STRING", F.length(_s(b, "$.content")))
                   .otherwise(F.lit(0)))
+        failed = F.coalesce(F.try_variant_get(b, "$.is_error", "boolean"), F.lit(False))
         return F.struct(
             i.cast("long").alias("pos"),
             F.coalesce(_s(b, "$.tool_use_id"), F.lit("")).alias("tool_use_id"),
-            F.coalesce(F.try_variant_get(b, "$.is_error", "boolean"), F.lit(False)).alias("is_error"),
+            failed.alias("is_error"),
             length.cast("long").alias("result_length"),
+            *([F.when(failed, failure_kind(_result_message(b))).alias("kind")] if detail else []),
         )
 
     return F.transform(F.filter(content_arr, lambda b: _s(b, "$.type") == "tool_result"), res)
@@ -172,7 +203,8 @@ def text_key(text: Column) -> Column:
     return F.md5(text.cast("binary"))
 
 
-def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS, typed: bool = False) -> DataFrame:
+def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS, typed: bool = False,
+                           detail: bool = False) -> DataFrame:
     """One record per delivered transcript line (copies included; see
     :func:`once`), with the fields the tables need.
 
@@ -182,7 +214,10 @@ def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS, ty
     ``absent`` or ``other``), token counts (null as 0), ``text``, the
     ``uses`` and ``results`` block arrays, ``n_tool_use`` (in any role), and
     for oversized lines ``big_ts`` and ``big_summary``. With ``typed`` also
-    ``typed_key``, the :func:`text_key` of what a person typed.
+    ``typed_key``, the :func:`text_key` of what a person typed. With ``detail``
+    also ``clears`` (a person typed one of :data:`CLEARING_COMMANDS`), the
+    ``input_path`` and ``part`` of each use, and the :func:`failure_kind` of
+    each failed result as ``kind``.
     """
     staged = stage_lines(spread(lines.select("file_path", "line_no", "shipped_at", "line")), max_chars)
 
@@ -233,12 +268,15 @@ def parse_transcript_lines(lines: DataFrame, max_chars: int = MAX_LINE_CHARS, ty
     # sits in its own projection so the field extraction above stays in
     # whole-stage code generation.
     blocks, body = F.col("_blocks"), F.col("_content")
+    asked = _typed_text(blocks, body)
+    command = F.lower(F.regexp_extract(asked, f"^[^{WHITESPACE}]+", 0))
     records = records.select(
         *[c for c in records.columns if c not in ("_content", "_blocks", "big_ts", "big_summary")],
         _content_parts(blocks, body).alias("text"),
-        _tool_uses(blocks).alias("uses"),
-        _tool_results(blocks).alias("results"),
-        "big_ts", "big_summary", *([text_key(_typed_text(blocks, body)).alias("typed_key")] if typed else []),
+        _tool_uses(blocks, detail).alias("uses"),
+        _tool_results(blocks, detail).alias("results"),
+        "big_ts", "big_summary", *([text_key(asked).alias("typed_key")] if typed else []),
+        *([F.coalesce(command.isin(*CLEARING_COMMANDS), F.lit(False)).alias("clears")] if detail else []),
     )
     return records.withColumn("n_tool_use", F.coalesce(F.size("uses"), F.lit(0)).cast("long"))
 

@@ -77,15 +77,21 @@ def tool_uses(records: DataFrame) -> DataFrame:
     ).select("src_file", "line_no", "shipped_at", "session_id", "message_uuid", "agent_id", "timestamp", "u.*")
 
 
-def last_results(records: DataFrame) -> DataFrame:
+def last_results(records: DataFrame, *more: str) -> DataFrame:
     """Per ``(file_path, tool_use_id)`` the last ``tool_result`` of a user
-    message in line order: its error flag and body length."""
+    message in line order: its error flag, body length and the fields ``more``."""
     u = records.filter(message_rows(records) & (F.col("role") == "user"))
     r = u.select("file_path", "line_no", F.explode("results").alias("r")).select("file_path", "line_no", "r.*")
-    last = F.max_by(F.struct("is_error", "result_length"), F.struct("line_no", "pos")).alias("x")
+    last = F.max_by(F.struct("is_error", "result_length", *more), F.struct("line_no", "pos")).alias("x")
     return (r.groupBy("file_path", "tool_use_id").agg(last)
             .select("file_path", "tool_use_id", F.col("x.is_error").alias("result_error"),
-                    F.col("x.result_length").alias("result_length")))
+                    F.col("x.result_length").alias("result_length"), *[F.col(f"x.{c}").alias(c) for c in more]))
+
+
+def first_uses(records: DataFrame, *cols: str) -> DataFrame:
+    """Per ``tool_use_id`` the columns ``cols`` of the copy that was shipped first."""
+    first = F.min_by(F.struct(*cols), F.struct("shipped_at", "src_file", "line_no", "pos")).alias("c")
+    return tool_uses(records).groupBy("tool_use_id").agg(first).select("tool_use_id", "c.*")
 
 
 def build_tool_calls(records: DataFrame) -> DataFrame:
@@ -95,11 +101,8 @@ def build_tool_calls(records: DataFrame) -> DataFrame:
     for that id in the same transcript. Calls without a result get false and
     0; results without a call make no row.
     """
-    uses = tool_uses(records)
-    cols = ["src_file", "session_id", "message_uuid", "agent_id", "tool_name", "input_summary", "timestamp",
-            "file_path"]
-    first = F.min_by(F.struct(*cols), F.struct("shipped_at", "src_file", "line_no", "pos")).alias("c")
-    calls = uses.groupBy("tool_use_id").agg(first).select("tool_use_id", "c.*")
+    calls = first_uses(records, "src_file", "session_id", "message_uuid", "agent_id", "tool_name", "input_summary",
+                       "timestamp", "file_path")
     res = last_results(records).withColumnRenamed("file_path", "src_file")
     joined = calls.join(res, ["src_file", "tool_use_id"], "left")
     return joined.select(
