@@ -480,7 +480,7 @@ def message_threads(spark, folder):
 
 
 def approx_hotspot_files(spark, folder):
-    return approx.approx_hotspot_files(_tables(spark, folder).file_access, as_of(spark))
+    return approx.approx_hotspot_files(_tables(spark, folder).daily_reads, as_of(spark))
 
 
 def tool_result_size_quantiles(spark, folder):

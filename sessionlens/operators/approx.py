@@ -6,19 +6,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.window import windowed
-from .usage import reads
+from ..functions.window import Period, windowed
 
 QUANTILES = [0.5, 0.9, 0.99]
+SKETCH_BITS = 14
 
 
-def approx_hotspot_files(file_access: DataFrame, as_of, days: int = 7, rsd: float = 0.01) -> DataFrame:
-    """Per read file: exact read count and a HyperLogLog++ estimate of the
-    distinct sessions (relative standard deviation ``rsd``)."""
-    r = reads(file_access, as_of, days)
-    return r.groupBy("file_path").agg(
-        F.count("*").cast("long").alias("total_reads"),
-        F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_approx"),
+def daily_reads(file_access: DataFrame) -> DataFrame:
+    """Reads of each file and day, with a sketch of the sessions they came from.
+
+    Sketches of any days can be merged, so a report on a window reads these few
+    rows and not the accesses. A sketch of few sessions takes some bytes, one of many
+    2 ** :data:`SKETCH_BITS`; its standard error is 0.8 %.
+    """
+    r = file_access.where("access_type = 'read' and timestamp is not null")
+    return r.groupBy("file_path", F.col("timestamp").cast("date").alias("day")).agg(
+        F.count("*").alias("reads"), F.hll_sketch_agg("session_id", SKETCH_BITS).alias("sessions"))
+
+
+def approx_hotspot_files(daily: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Per read file: exact read count and an estimate of the distinct
+    sessions, merged from :func:`daily_reads`."""
+    return daily.where(F.col("day") >= F.lit(Period.of(as_of, days).start)).groupBy("file_path").agg(
+        F.sum("reads").alias("total_reads"),
+        F.hll_sketch_estimate(F.hll_union_agg("sessions")).cast("double").alias("sessions_approx"),
     ).orderBy(F.desc("total_reads"), F.asc("file_path"))
 
 

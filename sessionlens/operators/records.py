@@ -190,8 +190,11 @@ def spread(lines: DataFrame) -> DataFrame:
     The rows are hash-partitioned on ``(file_path, line_no)``, which is also
     the key that removes re-shipped copies, so that step needs no further
     shuffle. A large input already has many splits and is parsed where it is
-    read, so only narrow parsed rows are shuffled.
+    read, so only narrow parsed rows are shuffled. Rows that come out of a join
+    are left alone, as counting their partitions would run it.
     """
+    if lines._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:
         return lines

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import root_of
+from ..operators import approx
 from ..operators import tables as build
 from ..operators.records import parse_transcript_lines
 from ..sources.logs import CapturedLogs
@@ -34,10 +35,11 @@ class LineInputs:
     log_files: DataFrame
 
     @classmethod
-    def scanned(cls, spark: SparkSession, base: str) -> "LineInputs":
-        """Inputs read straight from a folder of developer roots."""
+    def scanned(cls, spark: SparkSession, base: str, keep: str | None = None) -> "LineInputs":
+        """Inputs read straight from a folder of developer roots. With ``keep``, a new
+        folder, files are read once and their lines kept there."""
         from ..sources.logs import scan_log_folder
-        return cls(**scan_log_folder(spark, base))
+        return cls(**scan_log_folder(spark, base, keep))
 
     @classmethod
     def captured(cls, spark: SparkSession, folder: str) -> "LineInputs":
@@ -136,6 +138,10 @@ class Tables:
     def daily_stats(self) -> DataFrame:
         return self._get("daily_stats", lambda: build.build_daily_stats(self.inputs.stats_files))
 
+    @cached_property
+    def daily_reads(self) -> DataFrame:
+        return self._get("daily_reads", lambda: approx.daily_reads(self.file_access))
+
     def table(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:
             raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLE_NAMES)}")

@@ -45,7 +45,7 @@ KEEP_FIRST = {"messages": ["uuid"], "tool_calls": ["tool_use_id"], "prompts": ["
 KEEP_LAST = {"sessions": ["session_id"], "subagents": ["agent_id"], "daily_stats": ["root", "date"]}
 
 
-TIME_COLUMNS = {"sessions": "first_message_at", "subagents": "started_at", "daily_stats": "date",
+TIME_COLUMNS = {"daily_reads": "day", "sessions": "first_message_at", "subagents": "started_at", "daily_stats": "date",
                 "messages": "timestamp", "tool_calls": "timestamp", "file_access": "timestamp",
                 "prompts": "timestamp"}
 
@@ -179,6 +179,8 @@ class Warehouse:
     def _publish(self, layouts: dict[str, dict[str, list[str]]], run: str, now: dt.datetime, to_delete: list[str] | None = None) -> None:
         current = self.meta()
         rows = dict(current)
+        if "file_access" in layouts:  # made from it when next used
+            rows.pop("current_daily_reads", None)
         rows.update({f"current_{n}": json.dumps(v, sort_keys=True) for n, v in layouts.items()})
         if to_delete is not None:
             rows["to_delete"] = json.dumps(to_delete)
@@ -280,7 +282,7 @@ class Warehouse:
                     + [old[n].where(F.col("root").isin(roots)) for n in ("prompts", "daily_stats")])
             if not all(df.isEmpty() for df in held):
                 run = _run_id(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-                in_use = {self._version_path(n, v) for n in TABLE_NAMES for versions in self._layout(n).values() for v in versions}
+                in_use = {self._version_path(n, v) for n in schemas.TABLES for versions in self._layout(n).values() for v in versions}
                 stale = in_use | self._written
                 left = self._without(old, inputs.where(~erased), gone, roots)
                 self._publish({name: self._write(name, df, run) for name, df in left.items()}, run, dt.datetime.fromisoformat(self.last_ingest()),

@@ -54,12 +54,16 @@ DAILY_STATS = (
     "tokens_by_model map<string,bigint>, total_tokens bigint, cache_efficiency double, "
     "avg_turns_per_session double, avg_tokens_per_turn double")
 
+DAILY_READS = (
+    "file_path string, day date, reads bigint, sessions binary")
+
 META = (
     "key string, value string")
 
 TABLES = {
     "sessions": SESSIONS, "messages": MESSAGES, "tool_calls": TOOL_CALLS, "subagents": SUBAGENTS,
     "file_access": FILE_ACCESS, "prompts": PROMPTS, "daily_stats": DAILY_STATS,
+    "daily_reads": DAILY_READS,
 }
 
 FINDINGS = (

@@ -98,7 +98,7 @@ class CapturedLogs:
         return _read(spark, self.log_files, LISTING_SCHEMA)
 
 
-def scan_jsonl(spark: SparkSession, pattern: str, base: str | None = None) -> DataFrame:
+def scan_jsonl(spark: SparkSession, pattern: str, base: str | None = None, keep: str | None = None) -> DataFrame:
     """Read JSON-lines files into captured-line rows.
 
     ``line_no`` is the 0-based position of the line in its file, blank lines
@@ -108,6 +108,10 @@ def scan_jsonl(spark: SparkSession, pattern: str, base: str | None = None) -> Da
     gives no rows, and neither does a file that vanished or can't be read (see
     :func:`scan_listed`). Invalid bytes are replaced. ``shipped_at`` is the
     file's modification time.
+
+    Lines are numbered from sizes of splits, so each use of the result reads
+    the files twice. With ``keep``, a new folder, they are read once, now, and
+    their lines kept there; files that grow later change nothing.
     """
     try:
         raw = spark.read.options(ignoreMissingFiles="true", ignoreCorruptFiles="true").text(pattern)
@@ -126,6 +130,9 @@ def scan_jsonl(spark: SparkSession, pattern: str, base: str | None = None) -> Da
         F.make_valid_utf8("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
     )
+    if keep is not None:
+        df.write.mode("errorifexists").parquet(keep)
+        df = spark.read.schema(df.schema).parquet(keep)
     # A split is read by one task in order, so its rows carry consecutive ids.
     # Each split's first id and size come from a small aggregate (one row per
     # split); the lines before a split are the sizes of the file's earlier
@@ -201,18 +208,22 @@ def list_log_files(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def scan_log_folder(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def scan_log_folder(spark: SparkSession, base: str, keep: str | None = None) -> dict[str, DataFrame]:
     """All five line-level inputs of a folder holding developer roots.
 
     Layout under each root: ``projects/<project>/<session>.jsonl``,
     ``projects/<project>/<session>/subagents/agent-<id>.jsonl``,
-    ``history.jsonl`` and ``stats-cache.json``.
+    ``history.jsonl`` and ``stats-cache.json``. ``keep`` as in :func:`scan_jsonl`.
     """
     b = base.rstrip("/")
+
+    def lines(name: str, pattern: str) -> DataFrame:
+        return scan_jsonl(spark, f"{b}/{pattern}", b, keep and os.path.join(keep, name))
+
     return {
-        "session_lines": scan_jsonl(spark, f"{b}/*/projects/*/*.jsonl", b),
-        "subagent_lines": scan_jsonl(spark, f"{b}/*/projects/*/*/subagents/*.jsonl", b),
-        "history_lines": scan_jsonl(spark, f"{b}/*/history.jsonl", b),
+        "session_lines": lines("session_lines", "*/projects/*/*.jsonl"),
+        "subagent_lines": lines("subagent_lines", "*/projects/*/*/subagents/*.jsonl"),
+        "history_lines": lines("history_lines", "*/history.jsonl"),
         "stats_files": scan_stats_documents(spark, f"{b}/*/stats-cache.json", b),
         "log_files": list_log_files(spark, b),
     }

@@ -71,3 +71,25 @@ def test_scan_survives_missing_and_broken_files(spark, tmp_folder):
     assert got == {("lines.jsonl", 0, "a"), ("lines.jsonl", 1, ""), ("lines.jsonl", 2, " b"), ("lines.jsonl", 3, "c"),
                    ("bytes.jsonl", 0, "x\ufffdy"), ("bytes.jsonl", 1, "z"),
                    ("gone.jsonl", None, None), ("empty.jsonl", None, None)}
+
+
+def test_kept_lines_are_read_once_and_planned_without_jobs(spark, tmp_folder):
+    base, keep = os.path.join(tmp_folder, "roots"), os.path.join(tmp_folder, "kept")
+    path = os.path.join(base, "devA", "projects", "p", "s1.jsonl")
+    write_lines(path, [json.dumps({"type": "user", "timestamp": "2026-11-01T10:00:00Z", "message": {"role": "user", "content": str(i)}})
+                       for i in range(2000)])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        inputs = LineInputs.scanned(spark, base, keep)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    write_lines(path, ["changed later"])
+    spark.sparkContext.setJobGroup("planning", "planning")
+    sessions = Tables.from_lines(inputs).sessions
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs
+    assert sessions.first()["user_message_count"] == 2000
+    numbers = inputs.session_lines.selectExpr("count(distinct line_no) n", "max(line_no) last").first()
+    assert tuple(numbers) == (2000, 1999)
