@@ -193,7 +193,7 @@ def spread(lines: DataFrame) -> DataFrame:
     read, so only narrow parsed rows are shuffled. Rows that come out of a join
     are left alone, as counting their partitions would run it.
     """
-    if lines._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+    if lines.isStreaming or lines._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:

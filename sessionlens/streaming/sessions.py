@@ -10,12 +10,11 @@ and re-shipped more than once. Each micro-batch is handled by
 2. the new records are written to a new attempt folder of the batch; the
    batch counts once its meta rows name that folder, so a restart after a
    stop writes a fresh attempt and neither loses nor double-counts lines;
-3. derived tables are rebuilt from the stored records with the batch
-   builders: sessions only for the transcripts the batch touched, merged into
-   the previous version; hourly tool errors from all stored records, since a
-   late result can flip an old call and a call id may repeat across files;
+3. sessions are rebuilt from the stored records with the batch builders, only
+   for the transcripts the batch touched, and merged into the previous version;
 4. a small ``meta`` version naming the live tables is written last.
 
+Hourly tool errors are kept by :mod:`sessionlens.streaming.hourly`.
 Progress is tracked by Spark's streaming checkpoint.
 """
 
@@ -24,13 +23,13 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
-from ..functions.expressions import EPOCH, epoch_micros, ntz
 from ..operators import tables as build
 from ..operators.records import once, parse_transcript_lines
 
@@ -97,7 +96,7 @@ class StreamStore:
         are written, and a replay after a stop simply writes another attempt
         whose meta supersedes the earlier one.
         """
-        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        attempt = new_attempt()
         parsed = once(parse_transcript_lines(lines)).withColumn("bucket", _bucket())
         old = self.records(before_batch=batch_id)
         if old is not None:
@@ -113,50 +112,36 @@ class StreamStore:
         earlier = [old] if old is not None else []
         stored = earlier[0].unionByName(new, allowMissingColumns=True) if earlier else new
         files = new.select("file_path").distinct()
-        if "sessions" in self.derived:
-            rebuilt = build.build_sessions(stored.join(files, "file_path", "left_semi").drop("batch", "bucket"))
-            previous = self.table("sessions", before_batch=batch_id)
-            if previous is not None:
-                rebuilt = previous.join(files, "file_path", "left_anti").unionByName(rebuilt)
-            out = self._path("sessions", f"batch={batch_id}", f"attempt={attempt}")
-            rebuilt.write.parquet(out)
-            outputs["sessions"] = out
-        if "hourly_tool_errors" in self.derived:
-            calls = build.build_tool_calls(stored.drop("batch", "bucket"))
-            out = self._path("hourly_tool_errors", f"batch={batch_id}", f"attempt={attempt}")
-            hourly_tool_errors(calls).write.parquet(out)
-            outputs["hourly_tool_errors"] = out
+        rebuilt = build.build_sessions(stored.join(files, "file_path", "left_semi").drop("batch", "bucket"))
+        previous = self.table("sessions", before_batch=batch_id)
+        if previous is not None:
+            rebuilt = previous.join(files, "file_path", "left_anti").unionByName(rebuilt)
+        out = self._path("sessions", f"batch={batch_id}", f"attempt={attempt}")
+        rebuilt.write.parquet(out)
+        self.commit(outputs | {"sessions": out}, batch_id, attempt)
+
+    def commit(self, outputs: dict[str, str], batch_id: int, attempt: str) -> None:
+        """Make the folders that an attempt wrote count, by the name of what they hold."""
         meta = self.spark.createDataFrame([(k, v) for k, v in outputs.items()], "key string, value string") \
             .withColumn("batch", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
         meta.coalesce(1).write.parquet(self._path("meta", f"b={batch_id}-{attempt}"))
 
-    derived: tuple[str, ...] = ("sessions", "hourly_tool_errors")
 
+def new_attempt() -> str:
+    """A name that sorts after those of earlier attempts."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-def hourly_tool_errors(tool_calls: DataFrame) -> DataFrame:
-    """Calls and failures per hour (timestamp truncated) and tool name."""
-    c = tool_calls.filter(F.col("timestamp").isNotNull())
-    # Counted from the epoch, as truncating would pass through the session's time zone.
-    hour = F.timestamp_add("HOUR", F.floor(epoch_micros(F.col("timestamp")) / 3_600_000_000), ntz(EPOCH))
-    return c.groupBy(hour.alias("hour"), "tool_name").agg(
-        F.count("*").cast("long").alias("calls"), F.count_if("result_error").cast("long").alias("errors"))
 
+def started(batches: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``each``, on what is there now or every minute."""
+    writer = batches.writeStream.outputMode(mode).foreachBatch(each).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
-def maintain(lines: DataFrame, location: str, checkpoint: str, derived: tuple[str, ...] | None = None,
-             available_now: bool = True) -> StreamingQuery:
+
+def maintain(lines: DataFrame, location: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start a streaming query folding ``lines`` (a streaming DataFrame of
     captured transcript lines) into the store at ``location``."""
-    spark = lines.sparkSession
-    store = StreamStore(spark, location)
-    if derived is not None:
-        store.derived = derived
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        store.apply(batch, batch_id)
-
-    writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return started(lines, StreamStore(lines.sparkSession, location).apply, checkpoint, available_now)
 
 
 def current_sessions(spark: SparkSession, location: str) -> DataFrame:
@@ -165,11 +150,3 @@ def current_sessions(spark: SparkSession, location: str) -> DataFrame:
     if t is None:
         raise ValueError("the stream has not produced a sessions table yet")
     return t.select(*SESSION_COLUMNS)
-
-
-def current_hourly_tool_errors(spark: SparkSession, location: str) -> DataFrame:
-    """The maintained hourly tool-error table."""
-    t = StreamStore(spark, location).table("hourly_tool_errors")
-    if t is None:
-        raise ValueError("the stream has not produced an hourly table yet")
-    return t

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sessionlens.operators import tables as build
 from sessionlens.operators.records import parse_transcript_lines
 from sessionlens.sources.logs import LINES_SCHEMA, CapturedLogs
-from sessionlens.streaming import current_hourly_tool_errors, current_sessions, hourly_tool_errors, maintain
+from sessionlens.streaming import hourly
+from sessionlens.streaming import current_hourly_tool_errors, current_sessions, hourly_tool_errors, maintain, maintain_hourly_tool_errors
 from sessionlens.streaming.sessions import SESSION_COLUMNS
 
 
@@ -18,13 +19,13 @@ def land(spark, lines, landing, chunks):
         ranked.filter(F.col("_c") == i).drop("_c").coalesce(1).write.mode("append").parquet(landing)
 
 
-def run_stream(spark, folder, chunks, derived):
+def run_stream(spark, folder, chunks, start):
     lines = CapturedLogs.in_folder(folder).sessions(spark)
     landing = os.path.join(folder_tmp(), "landing")
     land(spark, lines, landing, chunks)
     base = folder_tmp()
     stream = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
-    q = maintain(stream, os.path.join(base, "store"), os.path.join(base, "ckpt"), derived=derived)
+    q = start(stream, os.path.join(base, "store"), os.path.join(base, "ckpt"))
     q.awaitTermination()
     return os.path.join(base, "store"), lines
 
@@ -47,13 +48,14 @@ def as_set(df):
 
 
 def test_stream_sessions_equal_batch(spark, odd):
-    store, lines = run_stream(spark, odd, 4, ("sessions",))
+    store, lines = run_stream(spark, odd, 4, maintain)
     batch = build.build_sessions(parse_transcript_lines(lines)).select(*SESSION_COLUMNS)
     assert as_set(current_sessions(spark, store)) == as_set(batch)
 
 
-def test_stream_hourly_errors_equal_batch(spark, odd):
-    store, lines = run_stream(spark, odd, 3, ("hourly_tool_errors",))
+def test_stream_hourly_errors_equal_batch(spark, odd, monkeypatch):
+    monkeypatch.setattr(hourly, "MERGE_EVERY", 3)
+    store, lines = run_stream(spark, odd, 5, maintain_hourly_tool_errors)
     batch = hourly_tool_errors(build.build_tool_calls(parse_transcript_lines(lines)))
     assert as_set(current_hourly_tool_errors(spark, store)) == as_set(batch)
 
@@ -62,7 +64,6 @@ def test_replayed_batch_counts_once(spark, odd):
     from sessionlens.streaming.sessions import StreamStore
     lines = CapturedLogs.in_folder(odd).sessions(spark)
     store = StreamStore(spark, os.path.join(folder_tmp(), "store"))
-    store.derived = ("sessions",)
     half = lines.filter(F.col("line_no") % 2 == 0)
     store.apply(half, 0)
     store.apply(lines, 1)
