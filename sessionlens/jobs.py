@@ -28,7 +28,7 @@ from .operators import (accounts, approx, browse, causes, findings, health, outc
 from .operators import tables as build
 from .plans import report as report_plan
 from .plans.anonymize import export_anonymized
-from .plans.checkpoints import checkpoint_dir
+from .plans.checkpoints import checkpoint_dir, cut_lineage
 from .plans.stored import StoredTables
 from .plans.tables import LineInputs
 from .plans.warehouse import Warehouse, export_frame, read_only_sql
@@ -208,8 +208,11 @@ def _parsed(spark, folder):
 
 
 def _detailed(spark, folder):
-    """Records of session transcripts with details of calls that the stored tables leave out."""
-    return build.parse_transcript_lines(LineInputs.captured(spark, folder).session_lines, detail=True)
+    """Records of session transcripts with details of calls that the stored tables leave out.
+
+    They are used several times, so lines are parsed once and the records stored without their text."""
+    return cut_lineage(build.parse_transcript_lines(LineInputs.captured(spark, folder).session_lines, detail=True)
+                       .drop("text", "summary", "big_summary", "cwd"))
 
 
 def failure_kinds(spark, folder):
