@@ -8,12 +8,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionlens import jobs
+from sessionlens.functions.expressions import file_stem, parent_dir, root_of
 from sessionlens.operators import findings, usage
 from sessionlens.operators.records import parse_transcript_lines
-from sessionlens.operators.tables import build_messages
+from sessionlens.operators.tables import build_messages, session_error_counts
 from sessionlens.plans import report
+from sessionlens.plans import stored as stored_tables
+from sessionlens.plans.stored import StoredTables
 from sessionlens.plans.tables import LineInputs, Tables
 from sessionlens.plans.warehouse import Warehouse
 
@@ -97,3 +101,22 @@ def test_message_text_moves_at_most_twice(spark, sf001):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     assert len(moved) > 2 and sum("text#" in columns for columns in moved) <= 2
+
+
+def test_parts_of_paths_need_no_regular_expression(spark):
+    paths = spark.createDataFrame([("r/p/a.b.jsonl",), ("a",), ("r/.x",), ("r/",), (None,)], "path string")
+    parts = paths.select(*(f(F.col("path")) for f in (root_of, parent_dir, file_stem)))
+    assert [tuple(r) for r in parts.collect()] == [("r", "p", "a.b"), ("a", "", "a"), ("r", "r", ""), ("r", "r", ""), (None, None, None)]
+    assert "regexp" not in plan_of(parts)
+
+
+def test_results_of_calls_are_aggregated_without_a_sort(spark, sf001):
+    records = parse_transcript_lines(spark.read.parquet(f"{sf001}/session_lines.parquet"))
+    assert "SortAggregate" not in plan_of(session_error_counts(records))
+
+
+def test_a_table_stores_only_the_fields_it_is_built_from(spark, sf001, tmp_folder, monkeypatch):
+    kept = []
+    monkeypatch.setattr(stored_tables, "cut_lineage", lambda df: kept.append(df.columns) or df)
+    StoredTables(LineInputs.captured(spark, sf001), Warehouse(spark, tmp_folder)).sessions
+    assert len(kept) == 1 and not {"text", "uses", "cwd"} & set(kept[0])
