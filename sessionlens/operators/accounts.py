@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import parse_whole_json, root_of, strip_ws
 from ..functions.window import windowed
+from ..plans.checkpoints import cut_lineage
 from .components import connected_components
 from .records import message_rows
 from .tables import build_daily_stats, tool_uses
@@ -69,7 +70,7 @@ def resumed_conversations(session_records: DataFrame, messages: DataFrame) -> Da
     sessions that hold the same message id belong together, at any distance.
     Totals come from ``messages``, which has every message once.
     """
-    held = session_records.where(message_rows(session_records)).select("session_id", F.nullif("uuid", F.lit("")).alias("uuid"))
+    held = cut_lineage(session_records.where(message_rows(session_records)).select("session_id", F.nullif("uuid", F.lit("")).alias("uuid")))
     shared = (held.where("uuid is not null").groupBy("uuid")
               .agg(F.min("session_id").alias("first"), F.max("session_id").alias("last")).where("first < last"))
     links = held.join(shared, "uuid").select("session_id", "first").distinct()

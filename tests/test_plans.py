@@ -120,3 +120,7 @@ def test_a_table_stores_only_the_fields_it_is_built_from(spark, sf001, tmp_folde
     monkeypatch.setattr(stored_tables, "cut_lineage", lambda df: kept.append(df.columns) or df)
     StoredTables(LineInputs.captured(spark, sf001), Warehouse(spark, tmp_folder)).sessions
     assert len(kept) == 1 and not {"text", "uses", "cwd"} & set(kept[0])
+
+
+def test_conversations_parse_transcripts_once(spark, sf001):
+    assert not any("session_lines" in f for f in jobs.resumed_conversations(spark, sf001).inputFiles())
