@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import epoch_micros, prompt_pattern, strip_ws, word_count
+from ..plans.checkpoints import cut_lineage
 from .ordering import running_count
 from .records import message_rows, once, parse_transcript_lines, text_key
 from .tables import TURN_BUCKET_LINES, last_results, typed_prompts
@@ -25,13 +26,16 @@ def typed_work(session_lines: DataFrame) -> DataFrame:
     an error), ``replies`` and ``output_tokens`` count assistant records.
     """
     records = parse_transcript_lines(session_lines, typed=True)
-    records = records.where(message_rows(records))
+    # Used several times, so lines are parsed once and the few fields stored.
+    records = cut_lineage(records.where(message_rows(records)).select(
+        "file_path", "line_no", "shipped_at", "root", "session_id", "status", "rec_type", "msg_kind", "role", "is_sidechain", "ts",
+        "typed_key", "output_tokens", "uses.tool_use_id", "results").withColumnRenamed("tool_use_id", "calls"))
     typed = F.when((F.col("role") == "user") & ~F.col("is_sidechain"), F.col("typed_key"))
     replied = F.col("role") == "assistant"
     rows = once(records.select(
         "file_path", "line_no", "shipped_at", "root", "session_id", "ts", typed.alias("typed_key"), replied.alias("reply"),
         F.when(replied, F.col("output_tokens")).otherwise(0).alias("output_tokens"),
-        F.when(replied, F.transform("uses", lambda u: u["tool_use_id"])).alias("calls"))).drop("shipped_at")
+        F.when(replied, F.col("calls")).alias("calls"))).drop("shipped_at")
     rows = running_count(rows, ["file_path"], F.floor(F.col("line_no") / TURN_BUCKET_LINES), [F.col("line_no")],
                          F.col("typed_key").isNotNull(), "entry").where("entry > 0")
     errors = last_results(records).where("result_error").select("file_path", "tool_use_id")

@@ -124,3 +124,7 @@ def test_a_table_stores_only_the_fields_it_is_built_from(spark, sf001, tmp_folde
 
 def test_conversations_parse_transcripts_once(spark, sf001):
     assert not any("session_lines" in f for f in jobs.resumed_conversations(spark, sf001).inputFiles())
+
+
+def test_prompt_outcomes_parse_transcripts_once(spark, sf001):
+    assert not any("session_lines" in f for f in jobs.prompt_outcomes(spark, sf001).inputFiles())
