@@ -128,3 +128,11 @@ def test_conversations_parse_transcripts_once(spark, sf001):
 
 def test_prompt_outcomes_parse_transcripts_once(spark, sf001):
     assert not any("session_lines" in f for f in jobs.prompt_outcomes(spark, sf001).inputFiles())
+
+
+def test_ingest_holds_no_records_in_memory(spark, sf001, tmp_folder, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("records are held in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    Warehouse(spark, tmp_folder).ingest(LineInputs.captured(spark, sf001), reset=True)
