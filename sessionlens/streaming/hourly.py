@@ -1,9 +1,9 @@
 """Hourly tool errors, kept current by what each micro-batch changes.
 
 A result may arrive days after its call and turn it into a failure, and a call
-may turn up in a transcript that was shipped earlier. So the stream keeps a small state for
-each call, and every batch writes only the changes to the hourly counts.
-Lines that are shipped again leave the state as it is.
+may turn up in a transcript that was shipped earlier. So the stream keeps what was seen
+of each call, and every batch writes only the changes to the hourly counts.
+Lines that are shipped again change no count.
 
 The state holds every call ever seen. For large streams let RocksDB hold it, with
 ``spark.sql.streaming.stateStore.providerClass``.
@@ -11,16 +11,11 @@ The state holds every call ever seen. For large streams let RocksDB hold it, wit
 
 from __future__ import annotations
 
-import json
 import os
-from collections import Counter
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.expressions import EPOCH, epoch_micros, ntz
 from ..operators.records import message_rows, parse_transcript_lines
@@ -61,32 +56,24 @@ def call_events(lines: DataFrame) -> DataFrame:
         F.explode(events).alias("e")).select("file_path", "line_no", "shipped", "hour", "e.*")
 
 
-def _counted(call: dict) -> Counter:
-    """What a call adds to the counts: the copy shipped first, with its transcript's last result."""
-    if call["use"] is None or call["use"][4] is None:
-        return Counter()
-    _, file, _, _, hour, tool = call["use"]
-    return Counter({(hour, tool, "calls"): 1, (hour, tool, "errors"): int(call["results"].get(file, [0, 0, False])[2])})
-
-
-def follow_call(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update the state of one call and return the changes to the hourly counts."""
-    call = json.loads(state.get[0]) if state.exists else {"use": None, "results": {}}
-    before = _counted(call)
-    for events in batches:
-        for e in events.itertuples(index=False):
-            if e.tool_name is None:
-                result = [int(e.line_no), int(e.pos), bool(e.is_error)]
-                call["results"][e.file_path] = max(result, call["results"].get(e.file_path, result))
-            else:
-                use = [int(e.shipped), e.file_path, int(e.line_no), int(e.pos), None if pd.isna(e.hour) else int(e.hour), e.tool_name]
-                call["use"] = use if call["use"] is None else min(use, call["use"], key=lambda u: u[:4])
-    state.update((json.dumps(call),))
-    after = _counted(call)
-    after.subtract(before)
-    rows = [(hour, tool, n if what == "calls" else 0, n if what == "errors" else 0) for (hour, tool, what), n in after.items() if n]
-    if rows:
-        yield pd.DataFrame(rows, columns=["hour", "tool_name", "calls", "errors"])
+def count_changes(events: DataFrame) -> DataFrame:
+    """What a micro-batch of a stream of :func:`call_events` changes in the hourly counts.
+
+    Each event is kept with the time of its batch. So a call touched by a batch is
+    counted twice: off as it was before, and on as it is now.
+    """
+    now = F.current_timestamp()  # the same for a whole batch, also when it is run again
+    event = F.struct("shipped", "file_path", "line_no", "pos", "hour", "tool_name", "is_error", "seen")
+    calls = events.withColumn("seen", now).groupBy("tool_use_id").agg(F.collect_set(event).alias("all")).withColumn("now", now)
+    before = F.filter("all", lambda e: e["seen"] != F.col("now"))
+    states = calls.select(F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("all").alias("events")),
+                                            F.struct(F.lit(-1).alias("sign"), before.alias("events")))).alias("s")).select("s.*")
+    # The copy shipped first counts, with its transcript's last result.
+    used = states.withColumn("use", F.array_min(F.filter("events", lambda e: e["tool_name"].isNotNull()))).where("use.hour is not null")
+    results = F.filter("events", lambda e: e["tool_name"].isNull() & (e["file_path"] == F.col("use.file_path")))
+    last = F.array_max(F.transform(results, lambda e: F.struct(e["line_no"], e["pos"], e["is_error"].alias("is_error"))))
+    return used.select("use.hour", "use.tool_name", F.col("sign").cast("long").alias("calls"),
+                       F.when(last["is_error"], F.col("sign")).otherwise(0).cast("long").alias("errors"))
 
 
 def _total(changes: DataFrame) -> DataFrame:
@@ -119,9 +106,7 @@ class HourlyStore(StreamStore):
 def maintain_hourly_tool_errors(lines: DataFrame, location: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start a streaming query that keeps the hourly counts of ``lines`` (a streaming
     DataFrame of captured transcript lines) at ``location``."""
-    changes = call_events(lines).groupBy("tool_use_id").applyInPandasWithState(
-        follow_call, CHANGES, "call string", "update", GroupStateTimeout.NoTimeout)
-    return started(changes, HourlyStore(lines.sparkSession, location).apply, checkpoint, available_now, "update")
+    return started(count_changes(call_events(lines)), HourlyStore(lines.sparkSession, location).apply, checkpoint, available_now, "update")
 
 
 def current_hourly_tool_errors(spark: SparkSession, location: str) -> DataFrame:

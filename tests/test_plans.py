@@ -4,6 +4,7 @@ Parquet scan of stored tables, and line parsing happens once per job."""
 import contextlib
 import io
 import re
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from sessionlens import jobs
 from sessionlens.functions.expressions import file_stem, parent_dir, root_of
 from sessionlens.operators import findings, usage
-from sessionlens.operators.records import parse_transcript_lines
+from sessionlens.operators.records import message_rows, parse_transcript_lines
 from sessionlens.operators.tables import build_messages, session_error_counts
 from sessionlens.plans import report
 from sessionlens.plans import stored as stored_tables
 from sessionlens.plans.stored import StoredTables
 from sessionlens.plans.tables import LineInputs, Tables
 from sessionlens.plans.warehouse import Warehouse
+from sessionlens.sources.logs import LINES_SCHEMA
 
 AS_OF = "2026-12-01"
 
@@ -136,3 +138,10 @@ def test_ingest_holds_no_records_in_memory(spark, sf001, tmp_folder, monkeypatch
 
     monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
     Warehouse(spark, tmp_folder).ingest(LineInputs.captured(spark, sf001), reset=True)
+
+
+def test_filters_on_records_do_not_parse_lines_again(spark):
+    lines = spark.createDataFrame([("root/projects/p/s.jsonl", 0, "{}", datetime(2026, 11, 1))], LINES_SCHEMA)
+    records = parse_transcript_lines(lines)
+    used = records.where(message_rows(records) & (F.col("role") == "user")).select("line_no", "ts")
+    assert used._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1

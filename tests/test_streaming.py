@@ -71,3 +71,9 @@ def test_replayed_batch_counts_once(spark, odd):
     store.apply(half, 2)       # lines shipped again
     batch = build.build_sessions(parse_transcript_lines(lines)).select(*SESSION_COLUMNS)
     assert as_set(store.table("sessions").select(*SESSION_COLUMNS)) == as_set(batch)
+
+
+def test_hourly_changes_need_no_python_workers(spark):
+    lines = spark.readStream.schema(LINES_SCHEMA).parquet(folder_tmp())
+    plan = hourly.count_changes(hourly.call_events(lines))._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Python" not in plan and "Pandas" not in plan
