@@ -145,3 +145,13 @@ def test_filters_on_records_do_not_parse_lines_again(spark):
     records = parse_transcript_lines(lines)
     used = records.where(message_rows(records) & (F.col("role") == "user")).select("line_no", "ts")
     assert used._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+@pytest.mark.parametrize("job", ["scores_by_user"])
+def test_reports_on_several_tables_parse_transcripts_once(spark, sf001, tmp_folder, monkeypatch, job):
+    parsed, tables = [], StoredTables(LineInputs.captured(spark, sf001), Warehouse(spark, tmp_folder))
+    monkeypatch.setattr(stored_tables, "parse_transcript_lines", lambda lines: parsed.append(lines) or parse_transcript_lines(lines))
+    monkeypatch.setattr(StoredTables, "from_captured", lambda *_: tables)
+    getattr(jobs, job)(spark, sf001)
+    assert len(parsed) == 1
+    assert all(tables.warehouse.has(name) for name in ("sessions", "messages", "tool_calls"))
