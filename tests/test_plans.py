@@ -147,7 +147,7 @@ def test_filters_on_records_do_not_parse_lines_again(spark):
     assert used._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
 
 
-@pytest.mark.parametrize("job", ["scores_by_user"])
+@pytest.mark.parametrize("job", ["scores_by_user", "report"])
 def test_reports_on_several_tables_parse_transcripts_once(spark, sf001, tmp_folder, monkeypatch, job):
     parsed, tables = [], StoredTables(LineInputs.captured(spark, sf001), Warehouse(spark, tmp_folder))
     monkeypatch.setattr(stored_tables, "parse_transcript_lines", lambda lines: parsed.append(lines) or parse_transcript_lines(lines))
