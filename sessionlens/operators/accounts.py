@@ -63,6 +63,10 @@ def token_ledger(session_records: DataFrame, subagent_records: DataFrame, as_of:
             .where("_messages > 0 or _level = 7").drop("_messages", "_level"))
 
 
+# The fields of parsed records that resumed sessions are found by.
+RESUMED_FIELDS = ("session_id", "uuid", "status", "rec_type", "msg_kind")
+
+
 def resumed_conversations(session_records: DataFrame, messages: DataFrame) -> DataFrame:
     """Sessions that resume one another, joined into conversations.
 

@@ -10,6 +10,10 @@ from .records import message_rows
 
 HOUR_MICROS = 3_600_000_000
 
+# The fields of parsed records that a breakdown is made from.
+RECORD_FIELDS = ("file_path", "line_no", "shipped_at", "session_id", "uuid", "status", "rec_type", "msg_kind", "role", "is_sidechain", "ts",
+                 "results")
+
 
 def time_breakdown(records: DataFrame, tool_calls: DataFrame) -> DataFrame:
     """Seconds and steps of each session by what it waited for.

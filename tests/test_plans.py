@@ -155,3 +155,13 @@ def test_reports_on_several_tables_parse_transcripts_once(spark, sf001, tmp_fold
     getattr(jobs, job)(spark, sf001)
     assert len(parsed) == 1
     assert all(tables.warehouse.has(name) for name in ("sessions", "messages", "tool_calls"))
+
+
+@pytest.mark.parametrize("job", [jobs.time_breakdown, jobs.resumed_conversations])
+def test_records_and_tables_of_a_report_share_one_parse(spark, sf001, tmp_folder, monkeypatch, job):
+    parsed, tables = [], StoredTables(LineInputs.captured(spark, sf001), Warehouse(spark, tmp_folder))
+    for module in (stored_tables, jobs.build):
+        monkeypatch.setattr(module, "parse_transcript_lines", lambda lines: parsed.append(lines) or parse_transcript_lines(lines))
+    monkeypatch.setattr(StoredTables, "from_captured", lambda *_: tables)
+    assert job(spark, sf001).count() > 0
+    assert len(parsed) == 1
